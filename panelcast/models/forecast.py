@@ -150,7 +150,10 @@ def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network:
                                       F.coalesce(F.col("num_sold"), F.lit(0.0)).alias("label"))
             .persist())
     model.scale = StandardScale.fit(rows, FORECAST_INPUTS)
-    scaled = rows.select("id", "label", *model.scale.columns()).persist()
+    # Boosting runs one job per tree level; spreading its cached input over every core (instead of
+    # the few partitions adaptive execution coalesces a small shuffle into) keeps each level parallel.
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    scaled = rows.select("id", "label", *model.scale.columns()).repartition(parallelism, "id").persist()
     model.trees = fit_trees(scaled, FORECAST_INPUTS, "label", trees)
     model.network = network.fit(scaled, FORECAST_INPUTS, "label", key="id")
     scaled.unpersist()

@@ -12,11 +12,12 @@ stopping, which keeps the best weights seen.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +110,26 @@ def local_epoch(weights, m, v, step, x, y, activation, alpha, lr, batch_size, rn
     return weights, m, v, step
 
 
+_PACKED_SCHEMA = T.StructType([
+    T.StructField("n", T.LongType()), T.StructField("x", T.BinaryType()),
+    T.StructField("y", T.BinaryType()), T.StructField("val", T.BinaryType()),
+])
+
+
+def _pack_fn(features):
+    def pack(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        x = np.ascontiguousarray(pdf[features].to_numpy(dtype=np.float64))
+        yield pd.DataFrame({"n": [len(pdf)], "x": [x.tobytes()],
+                            "y": [pdf["_y"].to_numpy(dtype=np.float64).tobytes()],
+                            "val": [pdf["_val"].to_numpy(dtype=bool).tobytes()]})
+
+    return pack
+
+
 _ROUND_SCHEMA = T.StructType([
     T.StructField("n_train", T.LongType()), T.StructField("state", T.ArrayType(T.DoubleType())),
     T.StructField("step", T.LongType()), T.StructField("val_n", T.LongType()),
@@ -168,23 +189,29 @@ class NetworkRegressor:
     validation_fraction: float = 0.1
     seed: int = 0
     partitions: int | None = None
+    rows_per_partition: int = 50_000
 
     def fit(self, df: DataFrame, features: list[str], label: str, key: str) -> NetworkModel:
         """Train on ``df`` (inputs already scaled); ``key`` is a unique row key used for seeded hashing."""
-        spark = df.sparkSession
-        parts = self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.pmod(F.xxhash64(F.col(key), F.lit(self.seed)), F.lit(1000))
-        data = (df.select(*[F.col(c).cast("double").alias(c) for c in features],
-                          F.col(label).cast("double").alias("_y"),
-                          (bucket < int(round(self.validation_fraction * 1000))).alias("_val"), F.col(key).alias("_key"))
-                .repartition(parts, F.xxhash64(F.col(key), F.lit(self.seed + 1)))
-                .sortWithinPartitions("_key")
-                .drop("_key")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = data.where(~F.col("_val")).agg(F.avg("_y"), F.stddev_pop("_y"), F.count(F.lit(1))).first()
+        projected = df.select(*[F.col(c).cast("double").alias(c) for c in features],
+                              F.col(label).cast("double").alias("_y"),
+                              (bucket < int(round(self.validation_fraction * 1000))).alias("_val"),
+                              F.col(key).alias("_key"))
+        stats = projected.agg(F.avg(F.when(~F.col("_val"), F.col("_y"))),
+                              F.stddev_pop(F.when(~F.col("_val"), F.col("_y"))),
+                              F.count(F.when(~F.col("_val"), 1)), F.count(F.lit(1))).first()
         if not stats[2]:
-            data.unpersist()
             raise ValueError("no training rows")
+        # Partitions hold about rows_per_partition rows each: every epoch is one Spark job, and
+        # partitions of that size keep each task's local Adam pass long enough to pay for it.
+        parts = self.partitions or max(1, math.ceil(stats[3] / self.rows_per_partition))
+        rows = (projected.repartition(parts, F.xxhash64(F.col(key), F.lit(self.seed + 1)))
+                .sortWithinPartitions("_key")
+                .drop("_key"))
+        # Each partition is packed once into one row of NumPy buffers and cached, so an epoch reads
+        # a few binary values per partition instead of converting every row again.
+        data = rows.mapInPandas(_pack_fn(features), _PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
         y_mean = float(stats[0])
         y_scale = float(stats[1]) if stats[1] else 1.0
         sizes = [len(features), *self.hidden, 1]
@@ -233,16 +260,17 @@ def _epoch_fn(weights, moments, second, step, features, y_mean, y_scale, setting
     activation, alpha, lr, batch_size, seed = settings
 
     def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        x = pdf[features].to_numpy(dtype=float)
-        y = (pdf["_y"].to_numpy(dtype=float) - y_mean) / y_scale
-        val = pdf["_val"].to_numpy(dtype=bool)
+        for pdf in batches:
+            for rec in pdf.itertuples(index=False):
+                yield from _one_partition(rec)
+
+    def _one_partition(rec):
+        n = int(rec.n)
+        x = np.frombuffer(rec.x, dtype=np.float64).reshape(n, len(features))
+        y = (np.frombuffer(rec.y, dtype=np.float64) - y_mean) / y_scale
+        val = np.frombuffer(rec.val, dtype=bool)
         xv, yv = x[val], y[val]
         sse = float(np.sum((forward(weights, xv, activation) - yv) ** 2)) if len(yv) else 0.0
-        from pyspark import TaskContext
         pid = TaskContext.get().partitionId() if TaskContext.get() else 0
         rng = np.random.default_rng([seed, epoch, pid])
         w = [a.copy() for a in weights]

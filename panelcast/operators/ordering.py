@@ -3,7 +3,7 @@
 A bare ``Window.orderBy`` would move the whole panel into one partition. Instead the panel is
 range-partitioned on the full sort key and sorted within partitions; each row's ordinal is its
 position inside its partition plus the number of rows in all earlier partitions. Only the
-per-partition counts (one row per partition) are combined on one task.
+per-partition counts (one number per partition) reach the driver.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ def with_ordinal(df: DataFrame, order: list[str] = PANEL_ORDER, name: str = "ord
                   .withColumn("_pos", F.monotonically_increasing_id()
                               - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)))
     positioned = positioned.checkpoint(eager=True)
-    counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    return (positioned.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos"))
-            .drop("_part", "_pos", "_offset"))
+    # One count per partition; their running sums become a literal array indexed by partition id.
+    counts = dict(positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for part in range(n_parts):
+        offsets.append(total)
+        total += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
+    return positioned.withColumn(name, offset + F.col("_pos")).drop("_part", "_pos")
 
 
 def holdout_cut(n: int, fraction: float = 0.25) -> int:

@@ -103,11 +103,15 @@ def weekday_means(history: DataFrame) -> DataFrame:
             .agg(F.avg("num_sold").alias("_weekday_mean")))
 
 
-def actual_vs_predicted(spark: SparkSession, tables_dir: str, cutoff: str = "2016-01-01",
-                        year: int = 2016) -> DataFrame:
-    """Actual sales of ``year`` beside the series-and-weekday mean of known labels before ``cutoff``."""
+def actual_vs_predicted(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Actual sales of ``year`` beside the series-and-weekday mean of known labels of earlier years.
+
+    ``year`` defaults to the year of the latest clean-history date.
+    """
     hist = load_clean_history(spark, tables_dir)
-    means = weekday_means(hist.where(F.col("date") < F.lit(cutoff).cast("date")))
+    if year is None:
+        year = hist.agg(F.max("date")).first()[0].year
+    means = weekday_means(hist.where(F.year("date") < year))
     rows = hist.where(F.year("date") == year).withColumn("_wd", weekday_code("date"))
     joined = rows.join(means, [*KEYS, "_wd"], "left")
     return joined.select(*KEYS, "date", F.col("num_sold").alias("actual"), F.col("_weekday_mean").alias("predicted"),
@@ -249,3 +253,52 @@ SELECT h.country, h.store, h.product,
 FROM horizon h LEFT JOIN enc USING ({_KEYS})
 WHERE enc.target_mean_enc IS NULL
 GROUP BY h.country, h.store, h.product, enc.country"""
+
+
+# ---------------------------------------------------------------- per-series lag baseline
+
+LAG_BASELINE_INPUTS = ["const", "trend", "s_2", "s_3", "s_4", "s_5", "s_6", "s_7",
+                       "mean_lag_7", "mean_lag_30", "mean_lag_last_week"]
+
+
+def lag_baseline_backtest(spark: SparkSession, tables_dir: str, n_trees: int = 200, learning_rate: float = 0.1,
+                          min_rows: int = 40, fraction: float = 0.25) -> DataFrame:
+    """One-step-ahead backtest of boosted trees fitted per series on trend, weekly dummies and lagged means.
+
+    Lagged means and the trend (from each series' own first date) are window expressions over the
+    series; rows with a known label then go, one series per group, to ``applyInPandas``, which fits
+    trees on the first rows and scores the last ``ceil(fraction m)``. The windows and the groups share
+    one hash partitioning by series, and a group is bounded by the series' span in days.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from panelcast.functions.metrics import MAPE_EPSILON
+    from panelcast.functions.time_features import time_feature_columns
+    from panelcast.models.series_trees import fit_series_trees
+    from panelcast.operators.windows import lagged_rolling_means
+
+    hist = load_clean_history(spark, tables_dir)
+    lagged = lagged_rolling_means(hist).withColumn("_origin", F.min("date").over(Window.partitionBy(*KEYS)))
+    rows = (lagged.where(F.col("num_sold").isNotNull())
+            .select(*KEYS, "date", *time_feature_columns("date", F.col("_origin"), fourier=False),
+                    "mean_lag_7", "mean_lag_30", "mean_lag_last_week", "num_sold"))
+    schema = "country string, store string, product string, n_train bigint, n_valid bigint, mape double"
+
+    def one_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = len(pdf)
+        if m < min_rows:
+            return pd.DataFrame(columns=["country", "store", "product", "n_train", "n_valid", "mape"])
+        pdf = pdf.sort_values("date")
+        n_valid = math.ceil(fraction * m)
+        x = pdf[LAG_BASELINE_INPUTS].to_numpy(dtype=float)
+        y = pdf["num_sold"].to_numpy(dtype=float)
+        model = fit_series_trees(x[:m - n_valid], y[:m - n_valid], n_trees=n_trees, learning_rate=learning_rate)
+        pred = model.predict(x[m - n_valid:])
+        actual = y[m - n_valid:]
+        ape = np.abs(actual - pred) / np.maximum(np.abs(actual), MAPE_EPSILON)
+        return pd.DataFrame({"country": [pdf["country"].iloc[0]], "store": [pdf["store"].iloc[0]],
+                             "product": [pdf["product"].iloc[0]], "n_train": [m - n_valid],
+                             "n_valid": [n_valid], "mape": [float(ape.mean())]})
+
+    return rows.groupBy(*KEYS).applyInPandas(one_series, schema)

@@ -119,12 +119,17 @@ def forecast_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.coalesce(F.sum("num_sold"), F.lit(0.0)).alias("total_forecast")))
 
 
-def forecast_drift_by_year(spark: SparkSession, tables_dir: str, last_history_year: int = 2016) -> DataFrame:
-    """Mean forecast per series and horizon year against the series' mean of known labels in the last history year."""
+def forecast_drift_by_year(spark: SparkSession, tables_dir: str, last_history_year: int | None = None) -> DataFrame:
+    """Mean forecast per series and horizon year against the series' mean of known labels in the last history year.
+
+    The last history year defaults to the year of the latest clean-history date.
+    """
     fc = horizon_forecast(spark, tables_dir)
     per_year = (fc.groupBy(*KEYS, F.year("date").cast("int").alias("year"))
                 .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("num_sold").alias("mean_forecast")))
     hist = Panel.load(spark, tables_dir).history
+    if last_history_year is None:
+        last_history_year = hist.agg(F.max("date")).first()[0].year
     last = (hist.where(F.year("date") == last_history_year).groupBy(*KEYS)
             .agg(F.avg("num_sold").alias("last_year_mean")))
     out = per_year.join(last, KEYS, "left")

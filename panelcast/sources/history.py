@@ -36,20 +36,22 @@ def null_key_reason() -> F.Column:
 def clean_history(raw: DataFrame) -> DataFrame:
     """Clean history: keyed rows, each id once, NaN labels read as NULL.
 
-    Copies under one id are identical, so keeping any one of them is exact. The de-duplication is a
-    hash aggregate on ``id``: ids are near-unique, so it has no hot key.
+    Rows that share an id are identical copies (the export's guarantee, checked by
+    :func:`panelcast.operators.panel.duplicate_report`), so de-duplicating whole rows keeps each id
+    once. Whole-row ``distinct`` is a hash aggregate with map-side partial aggregation; keeping one
+    row per id instead would need ``first()`` over strings, which Spark runs as a sort aggregate.
+    Ids are near-unique, so there is no hot key.
     """
     return (keys_present(raw)
-            .withColumn("num_sold", F.nanvl(F.col("num_sold"), F.lit(None).cast("double")))
-            .dropDuplicates(["id"])
-            .select(*HISTORY_COLUMNS))
+            .select("id", "date", *KEYS, F.nanvl(F.col("num_sold"), F.lit(None).cast("double")).alias("num_sold"))
+            .distinct())
 
 
 def quarantined_history(raw: DataFrame) -> DataFrame:
     """Rows kept out of clean history, each id once, with the reason."""
     return (raw.where(null_key_reason().isNotNull())
-            .dropDuplicates(["id"])
-            .select(*HISTORY_COLUMNS, null_key_reason().alias("reason")))
+            .select(*HISTORY_COLUMNS, null_key_reason().alias("reason"))
+            .distinct())
 
 
 def load_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:

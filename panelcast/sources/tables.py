@@ -72,3 +72,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
             .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(tables_dir))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of one of the tables (header line, empty field = missing) with its fixed schema.
+
+    ``path`` may be a file or a folder of part files. Dates are ``yyyy-MM-dd``; a value that does not
+    fit the schema fails the read rather than becoming NULL silently.
+    """
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
+            .option("dateFormat", "yyyy-MM-dd").csv(path))

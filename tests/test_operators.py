@@ -190,3 +190,17 @@ def test_ape_guards_zero(spark):
     vals = [r[0] for r in df.select(abs_pct_error("y", "p")).collect()]
     assert vals[0] == pytest.approx(0.1) and vals[1] == pytest.approx(0.25)
     assert vals[2] == pytest.approx(1 / 2.220446049250313e-16) and vals[3] is None
+
+
+def test_csv_scan_round_trip(spark, sf001):
+    import os
+    import tempfile
+
+    from panelcast.sources.tables import read_csv_table, read_table
+
+    hist = read_table(spark, sf001, "sales_history")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "history")
+    hist.write.option("header", True).csv(path)
+    back = read_csv_table(spark, path, "sales_history")
+    assert back.schema == hist.schema
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, hist.collect()), key=str)
