@@ -117,15 +117,16 @@ _PACKED_SCHEMA = T.StructType([
 
 
 def _pack_fn(features):
+    """Pack each Arrow batch of a partition into one row of NumPy buffers."""
+
     def pack(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        x = np.ascontiguousarray(pdf[features].to_numpy(dtype=np.float64))
-        yield pd.DataFrame({"n": [len(pdf)], "x": [x.tobytes()],
-                            "y": [pdf["_y"].to_numpy(dtype=np.float64).tobytes()],
-                            "val": [pdf["_val"].to_numpy(dtype=bool).tobytes()]})
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.ascontiguousarray(pdf[features].to_numpy(dtype=np.float64))
+            yield pd.DataFrame({"n": [len(pdf)], "x": [x.tobytes()],
+                                "y": [pdf["_y"].to_numpy(dtype=np.float64).tobytes()],
+                                "val": [pdf["_val"].to_numpy(dtype=bool).tobytes()]})
 
     return pack
 
@@ -209,8 +210,8 @@ class NetworkRegressor:
         rows = (projected.repartition(parts, F.xxhash64(F.col(key), F.lit(self.seed + 1)))
                 .sortWithinPartitions("_key")
                 .drop("_key"))
-        # Each partition is packed once into one row of NumPy buffers and cached, so an epoch reads
-        # a few binary values per partition instead of converting every row again.
+        # Rows are packed once into NumPy buffers (one row per Arrow batch) and cached, so an epoch
+        # reads a few binary values per partition instead of converting every row again.
         data = rows.mapInPandas(_pack_fn(features), _PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
         y_mean = float(stats[0])
         y_scale = float(stats[1]) if stats[1] else 1.0
@@ -260,15 +261,15 @@ def _epoch_fn(weights, moments, second, step, features, y_mean, y_scale, setting
     activation, alpha, lr, batch_size, seed = settings
 
     def run(batches):
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                yield from _one_partition(rec)
-
-    def _one_partition(rec):
-        n = int(rec.n)
-        x = np.frombuffer(rec.x, dtype=np.float64).reshape(n, len(features))
-        y = (np.frombuffer(rec.y, dtype=np.float64) - y_mean) / y_scale
-        val = np.frombuffer(rec.val, dtype=bool)
+        chunks = [rec for pdf in batches for rec in pdf.itertuples(index=False)]
+        if chunks:
+            yield from _one_partition(chunks)
+
+    def _one_partition(chunks):
+        width = len(features)
+        x = np.concatenate([np.frombuffer(c.x, dtype=np.float64).reshape(int(c.n), width) for c in chunks])
+        y = (np.concatenate([np.frombuffer(c.y, dtype=np.float64) for c in chunks]) - y_mean) / y_scale
+        val = np.concatenate([np.frombuffer(c.val, dtype=bool) for c in chunks])
         xv, yv = x[val], y[val]
         sse = float(np.sum((forward(weights, xv, activation) - yv) ** 2)) if len(yv) else 0.0
         pid = TaskContext.get().partitionId() if TaskContext.get() else 0

@@ -83,11 +83,16 @@ def missing_label_runs(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 def duplicate_report(raw: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids delivered more than once, with the number of copies and whether they all agree.
 
-    Copies agree when the smallest and largest row (as structs, NULLs equal) are equal, which is
-    a mergeable aggregate instead of a collected list.
+    Copies agree when every copy has the same 64-bit hash of all its columns, each paired with a
+    NULL marker so a NULL cannot shift between columns unnoticed. Count, minimum and maximum of
+    that hash are fixed-width buffers, so this is a hash aggregate with map-side partial
+    aggregation rather than a sort of the whole export by id.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
+    parts = []
+    for c in raw.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    row_hash = F.xxhash64(*parts)
     return (raw.groupBy(id_col)
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi"))
             .where(F.col("copies") > 1)
-            .select(id_col, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+            .select(id_col, "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))

@@ -14,15 +14,22 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelcast",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (in local mode the driver
+    also runs the tasks).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
