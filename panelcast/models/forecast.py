@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -154,8 +155,12 @@ def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network:
     # the few partitions adaptive execution coalesces a small shuffle into) keeps each level parallel.
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
     scaled = rows.select("id", "label", *model.scale.columns()).repartition(parallelism, "id").persist()
-    model.trees = fit_trees(scaled, FORECAST_INPUTS, "label", trees)
-    model.network = network.fit(scaled, FORECAST_INPUTS, "label", key="id")
+    # The two halves are independent and both wait on many short Spark jobs, so they are fitted at
+    # the same time from two driver threads.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        tree_job = pool.submit(fit_trees, scaled, FORECAST_INPUTS, "label", trees)
+        network_job = pool.submit(network.fit, scaled, FORECAST_INPUTS, "label", "id")
+        model.trees, model.network = tree_job.result(), network_job.result()
     scaled.unpersist()
     rows.unpersist()
     return model
