@@ -126,8 +126,8 @@ def audit_holiday_rules(rules: DataFrame, sales_countries: DataFrame) -> DataFra
     exact = sales_countries.select("country").distinct().withColumn("_known", F.lit(True))
     lowered = (sales_countries.select(F.lower("country").alias("_lc"), F.col("country").alias("_sales_country"))
                .groupBy("_lc").agg(F.min("_sales_country").alias("_case_match")))
-    audited = (per_rule.join(F.broadcast(exact), "country", "left")
-               .join(F.broadcast(lowered), F.lower(F.col("country")) == F.col("_lc"), "left"))
+    audited = (per_rule.join(broadcast_if_small(exact), "country", "left")
+               .join(broadcast_if_small(lowered), F.lower(F.col("country")) == F.col("_lc"), "left"))
     issue = (F.when(~F.col("kind").isin(*RULE_KINDS), F.lit("unknown_kind"))
              .when(~rule_is_complete(), F.lit("incomplete"))
              .when(F.col("_known").isNull(), F.lit("unknown_country")))
@@ -143,7 +143,7 @@ def holiday_coverage(history: DataFrame, horizon: DataFrame, rules: DataFrame) -
     hor = horizon.groupBy("country").agg(F.count(F.lit(1)).alias("n_horizon_rows"))
     ruled = rules.select("country").distinct()
     return (hist.join(hor, "country", "full")
-            .join(F.broadcast(ruled), "country", "left_anti")
+            .join(broadcast_if_small(ruled), "country", "left_anti")
             .select("country",
                     F.coalesce("n_history_rows", F.lit(0)).cast("bigint").alias("n_history_rows"),
                     F.coalesce("n_horizon_rows", F.lit(0)).cast("bigint").alias("n_horizon_rows")))
