@@ -270,7 +270,7 @@ GROUP BY q.country, q.store, q.product, q.day_name, q.weekday_order, q.n, q.q1,
 
 CENTERED_MOVING_AVERAGE_SQL = sq.with_clause(sq.CLEAN) + f"""
 SELECT id, CASE WHEN count(num_sold) OVER w >= 7 THEN avg(num_sold) OVER w END AS moving_avg
-FROM clean WINDOW w AS (PARTITION BY {_KEYS} ORDER BY date ROWS BETWEEN 7 PRECEDING AND 6 FOLLOWING)"""
+FROM clean WINDOW w AS (PARTITION BY {_KEYS} ORDER BY date, id ROWS BETWEEN 7 PRECEDING AND 6 FOLLOWING)"""
 
 LAGGED_ROLLING_MEANS_SQL = sq.with_clause(sq.CLEAN) + f"""
 SELECT id,
@@ -278,9 +278,9 @@ SELECT id,
   CASE WHEN count(num_sold) OVER w30 = 30 THEN avg(num_sold) OVER w30 END AS mean_lag_30,
   CASE WHEN count(num_sold) OVER wl = 7 THEN avg(num_sold) OVER wl END AS mean_lag_last_week
 FROM clean
-WINDOW w7 AS (PARTITION BY {_KEYS} ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
-       w30 AS (PARTITION BY {_KEYS} ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING),
-       wl AS (PARTITION BY {_KEYS} ORDER BY date ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING)"""
+WINDOW w7 AS (PARTITION BY {_KEYS} ORDER BY date, id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+       w30 AS (PARTITION BY {_KEYS} ORDER BY date, id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING),
+       wl AS (PARTITION BY {_KEYS} ORDER BY date, id ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING)"""
 
 COLLINEAR_FEATURE_CHECK_SQL = """
 SELECT * FROM (VALUES ('const', 1, TRUE), ('trend', 2, TRUE), ('s_2', 3, TRUE), ('s_3', 4, TRUE), ('s_4', 5, TRUE),

@@ -204,3 +204,34 @@ def test_csv_scan_round_trip(spark, sf001):
     back = read_csv_table(spark, path, "sales_history")
     assert back.schema == hist.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, hist.collect()), key=str)
+
+
+def test_split_series_windows_equal_plain_windows(spark):
+    # Three series of uneven length, with missing labels and several rows on one date, windowed once
+    # whole and once cut into blocks of 31 rows of the global order.
+    rows, rid = [], 0
+    for key, n in (("a", 140), ("b", 9), ("c", 75)):
+        for i in range(n):
+            label = None if (i * 7 + len(key)) % 11 == 0 else float((i * 13) % 17)
+            rows.append((rid, D(2010, 1, 1) + dt.timedelta(days=i // 2), "A", key, "p", label))
+            rid += 1
+    df = spark.createDataFrame(rows, SALES_HISTORY_SCHEMA).repartition(3)
+
+    def collected(frame, cols):
+        return sorted(tuple(r[c] for c in ["id", *cols]) for r in frame.collect())
+
+    lag_cols = list(windows.LAG_WINDOWS)
+    plain = collected(windows.lagged_rolling_means(df), lag_cols)
+    split = windows.lagged_rolling_means(df, max_series_rows=10, block_rows=31)
+    assert split.columns == windows.lagged_rolling_means(df).columns
+    assert collected(split, lag_cols) == plain
+    plain_ma = collected(windows.centered_moving_average(df), ["moving_avg"])
+    split_ma = windows.centered_moving_average(df, max_series_rows=10, block_rows=31)
+    assert collected(split_ma, ["moving_avg"]) == plain_ma
+    assert len(plain_ma) == len(rows)
+
+
+def test_block_must_hold_the_frame(spark):
+    df = series(spark, range(1, 41))
+    with pytest.raises(ValueError):
+        windows.lagged_rolling_means(df, max_series_rows=1, block_rows=20)
