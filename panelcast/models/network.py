@@ -2,9 +2,10 @@
 
 MLlib has no neural regressor, so training uses local updates with averaging (McMahan et al.,
 2017): each epoch, every partition starts from the current global weights, runs one pass of
-mini-batch Adam over its own rows in NumPy, and returns its weights; the driver averages them by
-row count. Only the weights (a few thousand numbers per partition) travel; training rows never
-leave the executors. Rows are spread over partitions by a seeded hash of their key, so each
+mini-batch Adam over its own rows in NumPy, and returns its weights; they are averaged by row
+count. Only the weights (a few thousand numbers per partition) travel; training rows never leave
+the executors. With many partitions the average is summed on the executors, so the driver receives
+one weight vector per epoch whatever the partition count. Rows are spread over partitions by a seeded hash of their key, so each
 partition sees a mix of series, and a fixed tenth of rows (also by hash) measures R^2 for early
 stopping, which keeps the best weights seen.
 """
@@ -132,11 +133,38 @@ def _pack_fn(features):
 
 
 _ROUND_SCHEMA = T.StructType([
-    T.StructField("n_train", T.LongType()), T.StructField("state", T.ArrayType(T.DoubleType())),
-    T.StructField("step", T.LongType()), T.StructField("val_n", T.LongType()),
-    T.StructField("val_sse", T.DoubleType()), T.StructField("val_sum", T.DoubleType()),
-    T.StructField("val_sum2", T.DoubleType()),
+    T.StructField("part", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType())),
+    T.StructField("step", T.LongType()),
 ])
+_N_TOTALS = 5  # leading entries of `values`: training rows, validation rows, SSE, sum and sum of squares
+
+
+def _merge_on_driver(round_out: DataFrame) -> tuple[np.ndarray, int]:
+    """Sum the partitions' value vectors in partition order on the driver; the largest step."""
+    rows = sorted(round_out.collect(), key=lambda r: r["part"])
+    if not rows:
+        return np.zeros(_N_TOTALS), -1
+    totals = 0.0
+    for r in rows:
+        totals = totals + np.asarray(r["values"], dtype=np.float64)
+    return np.asarray(totals, dtype=np.float64), max(r["step"] for r in rows)
+
+
+def _merge_on_executors(round_out: DataFrame) -> tuple[np.ndarray, int]:
+    """The same sums computed on the executors: one row per vector position reaches the driver.
+
+    Each position's terms are added in partition order, exactly as :func:`_merge_on_driver` does,
+    so the choice of path never changes the result.
+    """
+    cells = round_out.select("part", "step", F.posexplode("values").alias("pos", "v"))
+    summed = (cells.groupBy("pos")
+              .agg(F.sort_array(F.collect_list(F.struct("part", "v"))).alias("_terms"), F.max("step").alias("_step"))
+              .select("pos", F.aggregate("_terms", F.lit(0.0), lambda acc, t: acc + t["v"]).alias("v"), "_step")
+              .collect())
+    values = np.zeros(len(summed), dtype=np.float64)
+    for r in summed:
+        values[r["pos"]] = r["v"]
+    return values, max(r["_step"] for r in summed)
 
 
 @dataclass
@@ -191,6 +219,8 @@ class NetworkRegressor:
     seed: int = 0
     partitions: int | None = None
     rows_per_partition: int = 50_000
+    max_rows_per_partition: int = 2_000_000
+    driver_merge_partitions: int = 64
 
     def fit(self, df: DataFrame, features: list[str], label: str, key: str) -> NetworkModel:
         """Train on ``df`` (inputs already scaled); ``key`` is a unique row key used for seeded hashing."""
@@ -204,9 +234,13 @@ class NetworkRegressor:
                               F.count(F.when(~F.col("_val"), 1)), F.count(F.lit(1))).first()
         if not stats[2]:
             raise ValueError("no training rows")
-        # Partitions hold about rows_per_partition rows each: every epoch is one Spark job, and
-        # partitions of that size keep each task's local Adam pass long enough to pay for it.
-        parts = self.partitions or max(1, math.ceil(stats[3] / self.rows_per_partition))
+        # Partitions hold about rows_per_partition rows each, so each task's local Adam pass is long
+        # enough to pay for the job, but no more partitions than the cluster runs at once (each one
+        # adds a model to the average) unless a partition would exceed max_rows_per_partition.
+        n_rows = stats[3]
+        parts = self.partitions or max(
+            1, math.ceil(n_rows / self.max_rows_per_partition),
+            min(math.ceil(n_rows / self.rows_per_partition), df.sparkSession.sparkContext.defaultParallelism))
         rows = (projected.repartition(parts, F.xxhash64(F.col(key), F.lit(self.seed + 1)))
                 .sortWithinPartitions("_key")
                 .drop("_key"))
@@ -223,13 +257,12 @@ class NetworkRegressor:
         best_score, best_weights, stall = -np.inf, [w.copy() for w in weights], 0
         history = []
         settings = (self.activation, self.alpha, self.learning_rate, self.batch_size, self.seed)
+        merge = _merge_on_driver if parts <= self.driver_merge_partitions else _merge_on_executors
         for epoch in range(self.max_epochs):
-            rows = data.mapInPandas(_epoch_fn(weights, moments, second, step, features, y_mean, y_scale,
-                                              settings, epoch), _ROUND_SCHEMA).collect()
-            val_n = sum(r["val_n"] for r in rows)
-            sse = sum(r["val_sse"] for r in rows)
-            s1 = sum(r["val_sum"] for r in rows)
-            s2 = sum(r["val_sum2"] for r in rows)
+            round_out = data.mapInPandas(_epoch_fn(weights, moments, second, step, features, y_mean, y_scale,
+                                                   settings, epoch), _ROUND_SCHEMA)
+            totals, new_step = merge(round_out)
+            total, val_n, sse, s1, s2 = totals[:_N_TOTALS]
             sst = s2 - s1 * s1 / val_n if val_n else 0.0
             score = 1.0 - sse / sst if sst > 0 else -sse
             history.append({"epoch": epoch, "val_r2": score})
@@ -242,16 +275,14 @@ class NetworkRegressor:
                     best_score, best_weights = score, [w.copy() for w in weights]
             if stall >= self.patience:
                 break
-            trained = [r for r in rows if r["n_train"] > 0]
-            total = sum(r["n_train"] for r in trained)
             if total == 0:
                 break
-            avg = sum(np.asarray(r["state"]) * (r["n_train"] / total) for r in trained)
+            avg = totals[_N_TOTALS:] / total
             n_params = sum(w.size for w in weights)
             weights = _unflatten(avg[:n_params], weights)
             moments = _unflatten(avg[n_params:2 * n_params], weights)
             second = _unflatten(avg[2 * n_params:], weights)
-            step = max(r["step"] for r in trained)
+            step = new_step
         data.unpersist()
         return NetworkModel(list(features), list(self.hidden), self.activation, best_weights, y_mean, y_scale, history)
 
@@ -281,9 +312,11 @@ def _epoch_fn(weights, moments, second, step, features, y_mean, y_scale, setting
         new_step = step
         if len(yt):
             w, m, v, new_step = local_epoch(w, m, v, step, xt, yt, activation, alpha, lr, batch_size, rng)
-        state = np.concatenate([_flatten(w), _flatten(m), _flatten(v)])
-        yield pd.DataFrame({"n_train": [len(yt)], "state": [state.tolist()], "step": [new_step],
-                            "val_n": [len(yv)], "val_sse": [sse], "val_sum": [float(yv.sum())],
-                            "val_sum2": [float((yv ** 2).sum())]})
+        # Totals first, then the state weighted by the partition's training rows; a partition
+        # without training rows contributes nothing to the state or the step.
+        state = np.concatenate([_flatten(w), _flatten(m), _flatten(v)]) * len(yt)
+        totals = [float(len(yt)), float(len(yv)), sse, float(yv.sum()), float((yv ** 2).sum())]
+        yield pd.DataFrame({"part": [pid], "values": [totals + state.tolist()],
+                            "step": [new_step if len(yt) else -1]})
 
     return run

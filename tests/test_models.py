@@ -81,3 +81,14 @@ def test_stream_scoring_equals_batch(spark, sf001, small_model):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     errors = {r["error"] for r in batch.select("error").distinct().collect()}
     assert "malformed" in errors and None in errors
+
+
+def test_executor_merge_equals_driver_merge(spark, sf001):
+    panel = Panel.load(spark, sf001)
+    rows = panel.history.select("id", F.dayofyear("date").cast("double").alias("x"),
+                                F.coalesce("num_sold", F.lit(0.0)).alias("y"))
+    on_driver = NetworkRegressor(hidden=(4,), max_epochs=3, partitions=3).fit(rows, ["x"], "y", key="id")
+    on_executors = NetworkRegressor(hidden=(4,), max_epochs=3, partitions=3,
+                                    driver_merge_partitions=0).fit(rows, ["x"], "y", key="id")
+    assert all(np.array_equal(u, v) for u, v in zip(on_driver.weights, on_executors.weights))
+    assert on_driver.history == on_executors.history
