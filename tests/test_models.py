@@ -92,3 +92,19 @@ def test_executor_merge_equals_driver_merge(spark, sf001):
                                     driver_merge_partitions=0).fit(rows, ["x"], "y", key="id")
     assert all(np.array_equal(u, v) for u, v in zip(on_driver.weights, on_executors.weights))
     assert on_driver.history == on_executors.history
+
+
+def test_large_series_backtest_matches_in_task_fits(spark, sf001):
+    from panelcast.plans.evaluation import lag_baseline_backtest
+
+    def by_series(df):
+        return {(r["country"], r["store"], r["product"]): r for r in df.collect()}
+
+    in_task = by_series(lag_baseline_backtest(spark, sf001, n_trees=20))
+    distributed = by_series(lag_baseline_backtest(spark, sf001, n_trees=20, max_series_rows=1))
+    assert in_task.keys() == distributed.keys() and in_task
+    for key, row in in_task.items():
+        other = distributed[key]
+        assert (row["n_train"], row["n_valid"]) == (other["n_train"], other["n_valid"])
+        print(key, row["mape"], other["mape"])
+        assert other["mape"] == pytest.approx(row["mape"], rel=0.25)
