@@ -44,8 +44,12 @@ def series_days(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 
 
 def series_gaps(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Days inside a series' own span on which it has no row."""
-    present = history.select(*keys, "date")
+    """Days inside a series' own span on which it has no row.
+
+    Present days are de-duplicated first (a partial aggregate), so repeated rows of one series and
+    day are reduced before the anti join shuffles them.
+    """
+    present = history.select(*keys, "date").distinct()
     return series_days(history, keys).join(present, [*keys, "date"], "left_anti")
 
 
