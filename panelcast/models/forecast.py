@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -133,6 +134,10 @@ class ForecastModel:
                    NetworkModel.from_json(row["network"]), meta["tree_weight"], meta["network_weight"])
 
 
+TREE_ROWS_PER_PARTITION = 2_000_000
+"""Upper size of a cached partition of the tree input (about 170 bytes a row)."""
+
+
 def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network: NetworkRegressor | None = None,
                        tree_weight: float = 0.8, network_weight: float = 0.2,
                        history: DataFrame | None = None) -> ForecastModel:
@@ -152,9 +157,11 @@ def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network:
             .persist())
     model.scale = StandardScale.fit(rows, FORECAST_INPUTS)
     # Boosting runs one job per tree level; spreading its cached input over every core (instead of
-    # the few partitions adaptive execution coalesces a small shuffle into) keeps each level parallel.
+    # the few partitions adaptive execution coalesces a small shuffle into) keeps each level parallel,
+    # and more partitions than cores keep each cached partition near TREE_ROWS_PER_PARTITION rows.
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    scaled = rows.select("id", "label", *model.scale.columns()).repartition(parallelism, "id").persist()
+    parts = max(parallelism, math.ceil(rows.count() / TREE_ROWS_PER_PARTITION))
+    scaled = rows.select("id", "label", *model.scale.columns()).repartition(parts, "id").persist()
     # The two halves are independent and both wait on many short Spark jobs, so they are fitted at
     # the same time from two driver threads.
     with ThreadPoolExecutor(max_workers=2) as pool:
