@@ -108,3 +108,12 @@ def test_large_series_backtest_matches_in_task_fits(spark, sf001):
         assert (row["n_train"], row["n_valid"]) == (other["n_train"], other["n_valid"])
         print(key, row["mape"], other["mape"])
         assert other["mape"] == pytest.approx(row["mape"], rel=0.25)
+
+
+def test_blend_fits_and_forecasts_on_dirty_tables(spark, odd):
+    panel = Panel.load(spark, odd)
+    model = fit_forecast_model(panel, TreeSettings(n_estimators=5), NetworkRegressor(max_epochs=5))
+    forecast = model.forecast(panel.horizon).select("id", "num_sold")
+    ids = [r["id"] for r in forecast.collect()]
+    assert len(ids) == len(set(ids)) == panel.horizon.select("id").distinct().count()
+    assert forecast.where(F.col("num_sold") < 0).count() == 0
