@@ -1,4 +1,4 @@
-"""Sketch-based jobs against brute force on the same rows: ranks within the stated error, counts close."""
+"""Sketch and spectrum jobs against brute force on the same rows: ranks within the stated error, counts close, powers equal."""
 
 from __future__ import annotations
 
@@ -52,3 +52,32 @@ def test_approx_requested_series_close_to_exact(spark, sf01):
         n, d = exact[r["day"]]
         assert r["n_requests"] == n
         assert abs(r["approx_series"] - d) <= max(1, 0.05 * d)
+
+
+def _direct_spectrum(y: np.ndarray) -> np.ndarray:
+    """Detrended one-sided power by closed-form least squares and an explicit O(N^2) DFT."""
+    n = y.size
+    t = np.arange(n, dtype=float)
+    slope = np.sum((t - t.mean()) * (y - y.mean())) / np.sum((t - t.mean()) ** 2)
+    resid = y - (y.mean() + slope * (t - t.mean()))
+    k = np.arange(n // 2 + 1)
+    angle = 2 * np.pi * np.outer(k, t) / n
+    power = ((resid * np.cos(angle)).sum(axis=1) ** 2 + (resid * np.sin(angle)).sum(axis=1) ** 2) / (n * n)
+    weight = np.where((k == 0) | ((n % 2 == 0) & (k == n // 2)), 1.0, 2.0)
+    return weight * power
+
+
+def test_periodogram_and_dominant_cycles_match_direct_dft(spark, sf001):
+    dense = diagnostics.densify_panel(spark, sf001).toPandas()
+    spec = diagnostics.periodogram(spark, sf001).toPandas()
+    top = diagnostics.dominant_cycles(spark, sf001).toPandas()
+    assert set(spec.groupby(KEYS).groups) == set(dense.groupby(KEYS).groups)
+    for key, series in dense.groupby(KEYS):
+        y = series.sort_values("date")["num_sold"].to_numpy(dtype=float)
+        expected = _direct_spectrum(y)
+        got = spec.set_index(KEYS).loc[key].sort_values("k")
+        assert list(got["k"]) == list(range(expected.size))
+        np.testing.assert_allclose(got["power"].to_numpy(), expected, rtol=1e-7, atol=1e-9 * max(y.var(), 1.0))
+        order = sorted(range(1, expected.size), key=lambda k: (-round(expected[k], 6), k))[:3]
+        mine = top.set_index(KEYS).loc[key].sort_values("rank")
+        assert list(mine["k"]) == order
