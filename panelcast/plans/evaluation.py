@@ -320,8 +320,11 @@ def lag_baseline_backtest(spark: SparkSession, tables_dir: str, n_trees: int = 2
     out = (rows.join(F.broadcast(hot_keys), KEYS, "left_anti")
            .groupBy(*KEYS).applyInPandas(one_series, _LAG_BASELINE_SCHEMA))
     for key in hot:
-        one = rows.where((F.col(KEYS[0]) == key[0]) & (F.col(KEYS[1]) == key[1]) & (F.col(KEYS[2]) == key[2]))
-        out = out.unionByName(_hot_series_backtest(spark, one, key, n_trees, learning_rate, fraction))
+        same_series = F.lit(True)
+        for column, value in zip(KEYS, key):
+            same_series = same_series & (F.col(column) == value)
+        out = out.unionByName(_hot_series_backtest(spark, rows.where(same_series), key, n_trees, learning_rate,
+                                                   fraction))
     return out
 
 
