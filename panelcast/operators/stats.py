@@ -2,8 +2,8 @@
 
 Every statistic is a ``groupBy`` with map-side partial aggregation, so a series (or product) that
 holds a large share of the rows never lands whole in one task before it is reduced. Exact medians
-use ``percentile``, which interpolates between the two middle values; ``percentile_approx`` does
-not, and is used only where a bounded rank error is what is asked for.
+interpolate between the two middle values (see :mod:`panelcast.operators.percentiles`);
+``percentile_approx`` does not, and is used only where a bounded rank error is what is asked for.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast import KEYS
 from panelcast.functions.calendar import weekday_code
+from panelcast.operators.percentiles import exact_percentiles
 
 ENCODING_COLUMN = "target_mean_enc"
 
@@ -20,19 +21,21 @@ ENCODING_COLUMN = "target_mean_enc"
 def series_label_stats(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Count, mean, exact median, extremes, population deviation and zero count of known labels."""
     y = F.col("num_sold")
-    return history.groupBy(*keys).agg(
+    summary = history.groupBy(*keys).agg(
         F.count(y).alias("n_labels"),
         F.avg(y).alias("mean"),
-        F.median(y).alias("median"),
         F.min(y).alias("min"),
         F.max(y).alias("max"),
         F.stddev_pop(y).alias("stddev_pop"),
         F.count(F.when(y == 0, 1)).alias("n_zero"))
+    return (summary.join(series_medians(history, keys), keys)
+            .select(*keys, "n_labels", "mean", F.col("_median").alias("median"), "min", "max", "stddev_pop", "n_zero"))
 
 
 def series_medians(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Exact median of each series' known labels (NULL when it has none)."""
-    return history.groupBy(*keys).agg(F.median("num_sold").alias("_median"))
+    return (exact_percentiles(history, keys, "num_sold", [0.5])
+            .select(*keys, F.col("_q")[0].alias("_median")))
 
 
 def median_impute(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:

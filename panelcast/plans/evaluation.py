@@ -15,7 +15,7 @@ from panelcast import KEYS
 from panelcast.functions.calendar import clip_nonnegative, weekday_code
 from panelcast.functions.metrics import abs_pct_error
 from panelcast.operators.ordering import chronological_split as split_rows, with_ordinal
-from panelcast.operators.stats import ENCODING_COLUMN, fit_target_encoding
+from panelcast.operators.stats import ENCODING_COLUMN, fit_target_encoding, series_medians
 from panelcast.plans import sql_fragments as sq
 from panelcast.plans.context import Panel
 from panelcast.session import new_run_dir
@@ -152,7 +152,7 @@ def leak_free_features(split: DataFrame) -> DataFrame:
     ``target_mean`` is the series' mean over its (filled) training rows. Validation labels are kept.
     """
     train = split.where(F.col("split") == "train")
-    med = train.groupBy(*KEYS).agg(F.median("num_sold").alias("_med"))
+    med = series_medians(train).withColumnRenamed("_median", "_med")
     filled = (split.join(med, KEYS, "left")
               .withColumn("num_sold", F.when(F.col("split") == "train", F.coalesce("num_sold", "_med"))
                           .otherwise(F.col("num_sold"))))

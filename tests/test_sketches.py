@@ -81,3 +81,17 @@ def test_periodogram_and_dominant_cycles_match_direct_dft(spark, sf001):
         order = sorted(range(1, expected.size), key=lambda k: (-round(expected[k], 6), k))[:3]
         mine = top.set_index(KEYS).loc[key].sort_values("rank")
         assert list(mine["k"]) == order
+
+
+def test_ranked_percentiles_equal_buffered_percentiles(spark, sf001, odd):
+    from panelcast.operators.percentiles import exact_percentiles
+
+    for tables in (sf001, odd):
+        hist = load_clean_history(spark, tables).withColumn("day_name", F.date_format("date", "EEEE"))
+        for group, ps in ((KEYS, [0.5]), ([*KEYS, "day_name"], [0.25, 0.5, 0.75])):
+            def rows(df):
+                return sorted((tuple(r[c] for c in group), r["n_known"], None if r["_q"] is None else tuple(r["_q"]))
+                              for r in df.collect())
+            buffered = rows(exact_percentiles(hist, group, "num_sold", ps))
+            ranked = rows(exact_percentiles(hist, group, "num_sold", ps, max_distinct=0))
+            assert ranked == buffered and buffered
