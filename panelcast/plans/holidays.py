@@ -72,7 +72,7 @@ HOLIDAY_RULE_AUDIT_SQL = sq.with_clause(
     "sales AS (SELECT country FROM clean UNION SELECT country FROM horizon)",
     """per_rule AS (SELECT r.*, c.copies FROM (SELECT DISTINCT ON (rule_id) * FROM holiday_rules) r
        JOIN (SELECT rule_id, count(*) AS copies FROM holiday_rules GROUP BY rule_id) c USING (rule_id))""",
-    """judged AS (SELECT p.*,
+    """audited AS (SELECT p.*,
       CASE WHEN p.kind IS NULL OR p.kind NOT IN ('fixed', 'nth_weekday', 'easter', 'explicit') THEN 'unknown_kind'
            WHEN NOT coalesce(CASE p.kind
              WHEN 'fixed' THEN p.month BETWEEN 1 AND 12 AND p.day >= 1
@@ -84,9 +84,9 @@ HOLIDAY_RULE_AUDIT_SQL = sq.with_clause(
            WHEN p.country NOT IN (SELECT country FROM sales) THEN 'unknown_country' END AS issue
     FROM per_rule p)""") + """
 SELECT rule_id, country, kind, copies, issue,
-  CASE WHEN issue = 'unknown_country' THEN (SELECT min(s.country) FROM sales s WHERE lower(s.country) = lower(judged.country)) END AS case_match,
+  CASE WHEN issue = 'unknown_country' THEN (SELECT min(s.country) FROM sales s WHERE lower(s.country) = lower(audited.country)) END AS case_match,
   (issue IS NULL OR issue = 'unknown_country') AS expands
-FROM judged"""
+FROM audited"""
 
 HOLIDAY_UPLIFT_SQL = sq.with_clause(
     sq.CLEAN, sq.HORIZON, sq.HOLIDAY_CALENDAR,
