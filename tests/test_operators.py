@@ -235,3 +235,18 @@ def test_block_must_hold_the_frame(spark):
     df = series(spark, range(1, 41))
     with pytest.raises(ValueError):
         windows.lagged_rolling_means(df, max_series_rows=1, block_rows=20)
+
+
+def test_split_series_windows_on_dirty_tables(spark, odd):
+    from panelcast.sources.history import load_clean_history
+
+    hist = load_clean_history(spark, odd)
+
+    def collected(frame, cols):
+        return sorted(tuple(r[c] for c in ["id", *cols]) for r in frame.collect())
+
+    lag_cols = list(windows.LAG_WINDOWS)
+    assert (collected(windows.lagged_rolling_means(hist, max_series_rows=100, block_rows=997), lag_cols)
+            == collected(windows.lagged_rolling_means(hist), lag_cols))
+    assert (collected(windows.centered_moving_average(hist, max_series_rows=100, block_rows=997), ["moving_avg"])
+            == collected(windows.centered_moving_average(hist), ["moving_avg"]))
