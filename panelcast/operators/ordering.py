@@ -23,10 +23,13 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in i
 
 def with_ordinal(df: DataFrame, order: list[str] = PANEL_ORDER, name: str = "ordinal",
                  partitions: int | None = None) -> DataFrame:
-    """Add a 0-based ordinal in ``order``, which must be a total order of the rows.
+    """Add a 0-based ordinal in ``order``.
 
     The range-partitioned, sorted rows are checkpointed to the shared checkpoint folder, so the
-    positions stay fixed even if an executor is lost and stages rerun.
+    positions stay fixed even if an executor is lost and stages rerun. When ``order`` is not a total
+    order, tied rows get consecutive ordinals in an arbitrary (but, once checkpointed, fixed) order;
+    callers that need reproducible ordinals pass a total order, and callers that read only the
+    ordered column (such as ranking values) may leave ties.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
