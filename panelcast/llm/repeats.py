@@ -41,9 +41,16 @@ class ByteUnits:
 
 
 class WordUnits:
-    """Texts as sequences of words: what stands between white space (blank, tab to carriage return)."""
+    """Texts as sequences of words: what stands between white space (blank, tab to carriage return).
+
+    A subclass may name a table that rewrites every byte first.
+    """
+
+    REWRITE: np.ndarray | None = None
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        if self.REWRITE is not None:
+            data = self.REWRITE[data]
         space = _IS_SPACE[data]
         before = np.r_[True, space[:-1]]
         inner = bounds[:-1][np.diff(bounds) > 0]
