@@ -80,7 +80,10 @@ class LatentItems:
     vocabulary: np.ndarray
     idf: np.ndarray
     unknown_idf: float
+    telling: np.ndarray
+    """Whether a word of the vocabulary is in some item's answer; without one nearby, nothing can leak."""
     basis: np.ndarray
+    """What one occurrence of each word adds to a passage's place in latent space."""
     places: np.ndarray
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray):
@@ -96,15 +99,21 @@ class LatentItems:
         known = self.vocabulary[place] == hashes
         square = np.where(known, self.idf[place] ** 2, self.unknown_idf ** 2)
         square = np.add.reduceat(square, begin)
-        # Common words say little about a passage; only steps with a telling word need folding in.
-        weights = self.basis * self.idf[:, None]
-        at = np.flatnonzero(known)
+        # Only steps from which an answer can be reached need folding in.
+        reach = PASSAGE_STEPS + max(map(len, self.words)) // STEP_WORDS + 1
+        told = np.searchsorted(begin, np.flatnonzero(known & self.telling[place]), "right") - 1
+        if not len(told):
+            return units, []
+        edges = np.zeros(len(begin) + 1, np.int64)
+        np.add.at(edges, np.maximum(told - reach, 0), 1)
+        np.add.at(edges, np.minimum(told + reach + 1, len(begin)), -1)
+        at = np.flatnonzero(known & np.repeat(np.cumsum(edges[:-1]) > 0, np.diff(np.r_[begin, len(hashes)])))
         step_of = np.searchsorted(begin, at, "right") - 1
         folded = np.zeros((len(begin), self.basis.shape[1]), np.float32)
         for part in range(0, len(at), 1 << 15):
             own = step_of[part:part + (1 << 15)]
             first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-            folded[own[first]] += np.add.reduceat(weights[place[at[part:part + (1 << 15)]]], first)
+            folded[own[first]] += np.add.reduceat(self.basis[place[at[part:part + (1 << 15)]]], first)
         ends = np.cumsum(steps)[text]
         sums, norms = folded.copy(), square.copy()
         for ahead in range(1, PASSAGE_STEPS):
@@ -188,7 +197,7 @@ def latent_items(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> L
     items = [(i, words, words_of(answer)) for i, text, answer in items if (words := words_of(text))]
     if not items:
         return None
-    vocabulary = sorted({word for _, words, _ in items for word in words})
+    vocabulary = sorted({word for _, words, answer in items for word in words + answer})
     joined = b" ".join(vocabulary)
     _, hashes = hashed_words(np.frombuffer(joined, np.uint8), np.array([0, len(joined)]))
     order = np.argsort(hashes)
@@ -202,8 +211,10 @@ def latent_items(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> L
     places = np.array([np.array(list(v.values())) @ basis[list(v)] for v in vectors])
     places /= np.array([[math.sqrt(sum(x * x for x in v.values()))] for v in vectors])
     rarest = [answer or sorted(set(words), key=lambda w: (-idf[place[w]], w))[:ANSWER_WORDS] for _, words, answer in items]
+    telling = np.zeros(len(vocabulary), bool)
+    telling[[place[word] for answer in rarest for word in answer]] = True
     return LatentItems([i for i, *_ in items], [words for _, words, _ in items], rarest, hashes[order], idf,
-                       float(np.median(idf)), basis.astype(np.float32), places.astype(np.float32))
+                       float(np.median(idf)), telling, (basis * idf[:, None]).astype(np.float32), places.astype(np.float32))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
