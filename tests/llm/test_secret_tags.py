@@ -63,15 +63,15 @@ def test_decoding_and_expectation_match_enumeration():
     assert np.allclose(places[1, 2], sum(np.exp(v - total) for tags, v in ways.items() if tags[1] == 2))
 
 
-def test_chains_and_query(spark, sf001):
+def test_chains_and_query(spark, sf01):
     text = "ab12.cdefgh12.34567890x and 12"
     assert [[text[a:b] for a, b in chain] for chain in token_chains(text)] == [["cdefgh12", "34567890x"]]
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
-    rows = secrets_in_documents(spark, sf001).collect()
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
+    rows = secrets_in_documents(spark, sf01).collect()
     assert len(rows) == len(texts)
     for row in rows:
         spans = pattern_spans(texts[row.doc_id])
         digest = ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, b, k in spans)
         assert row.base_sha256 == hashlib.sha256(digest.encode()).hexdigest()
-        assert row.n_assign + row.n_access + row.n_hex == len(spans)
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(k == kind for *_, k in spans) for kind in range(3)]
         assert set(filter(None, digest.split(","))) <= set(row.spans.split(","))
