@@ -1,12 +1,14 @@
 """Removing long byte strings that occur more than once in a corpus, every occurrence of them.
 
 Pieces of text that repeat as a whole are settled by their hashes (``panelcast.llm.repeats``). Pieces that
-share an anchor but differ are gathered by anchor and compared window by window.
+share an anchor but differ are gathered by anchor, where the intervals of a suffix array are extended from
+short common prefixes to longer ones, all at once, and no further than the least length that counts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +16,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.repeats import ByteUnits, covered_units, piece_texts, runs, shared_pieces
-from panelcast.llm.rolling import StretchHasher
 
 MIN_BYTES = 400
 GRAM_BYTES = 64
+COMPARED_BYTES = 1 << 20
+"""Groups are compared together up to about so many bytes, which bounds a task's working memory."""
+
+
+def window_classes(text: np.ndarray, length: int) -> np.ndarray:
+    """A number for the ``length`` bytes from each position; equal strings have equal numbers.
+
+    Numbers of short strings are the intervals of a suffix array that share a prefix. All intervals are
+    extended at once, each string by the one before or after it, until the prefix has the wanted length.
+    """
+    known = 8 if length >= 8 else 1
+    shortest = np.lib.stride_tricks.sliding_window_view(text, known)
+    keys = np.ascontiguousarray(shortest).view(np.uint64 if known == 8 else np.uint8).ravel()
+    classes = np.unique(keys, return_inverse=True)[1]
+    while known < length:
+        step = min(known, length - known)
+        classes = np.unique(classes[:-step] * len(text) + classes[step:], return_inverse=True)[1]
+        known += step
+    return classes
 
 
 def repeated_windows(stretches: list[bytes], copied: np.ndarray, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per stretch, the runs of its windows that also occur elsewhere in the list, or in a copied stretch."""
     sizes = np.array([len(s) for s in stretches])
-    hasher = StretchHasher(np.frombuffer(b"".join(stretches), np.uint8))
-    begin = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
     row = np.repeat(np.arange(len(sizes)), counts)
     first = np.cumsum(counts) - counts
-    starts = begin[row] + np.arange(len(row)) - first[row]
-    hashes = hasher(starts, starts + length)
-    order = np.argsort(hashes)
-    ranked = hashes[order]
-    new = np.r_[True, ranked[1:] != ranked[:-1]]
-    group = np.cumsum(new) - 1
-    times = np.bincount(group, weights=1 + copied[row[order]])
-    flags = np.zeros(len(row), bool)
-    flags[order] = times[group] > 1
-    return [runs(flags[a:a + n]) for a, n in zip(first, counts)]
+    starts = (np.cumsum(sizes) - sizes)[row] + np.arange(len(row)) - first[row]
+    classes = window_classes(np.frombuffer(b"".join(stretches), np.uint8), length)[starts]
+    repeated = np.bincount(classes, weights=1 + copied[row])[classes] > 1
+    return [runs(repeated[a:a + n]) for a, n in zip(first, counts)]
 
 
 def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
@@ -51,15 +63,25 @@ def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = G
         held: list[tuple] = []
 
         def settle(rows):
-            edges = np.flatnonzero(np.diff([r[2] for r in rows])) + 1 if rows else []
-            for group in np.split(np.arange(len(rows)), edges):
-                part = [rows[i] for i in group]
-                if not part or all(r[3] for r in part):
+            """Compare whole anchor groups, together while they are small."""
+            part, size = [], 0
+            for _, group in groupby(rows, key=lambda row: row[2]):
+                group = list(group)
+                if all(copied for *_, copied, _ in group):
                     continue
-                found = repeated_windows([r[4] for r in part], np.array([r[3] for r in part]), length)
-                for (doc_id, start, _, copied, _), (a, b) in zip(part, found):
-                    if not copied:
-                        yield from ((doc_id, start + int(x), int(y - x)) for x, y in zip(a, b))
+                part += group
+                size += sum(len(row[4]) for row in group)
+                if size >= COMPARED_BYTES:
+                    yield from repeated_in(part)
+                    part, size = [], 0
+            if part:
+                yield from repeated_in(part)
+
+        def repeated_in(part):
+            found = repeated_windows([row[4] for row in part], np.array([row[3] for row in part]), length)
+            for (doc_id, start, _, copied, _), (first, end) in zip(part, found):
+                if not copied:
+                    yield from ((doc_id, start + int(a), int(b - a)) for a, b in zip(first, end))
 
         def packed(found):
             columns = list(zip(*found)) or [[], [], []]

@@ -23,7 +23,7 @@ from panelcast.session import new_run_dir
 GROUP_BYTES = 1 << 19
 """Documents are hashed together up to so many bytes, which bounds a task's working memory."""
 
-PIECE_SCHEMA = "doc_id long, start int, windows int, anchor long, piece long"
+PIECE_SCHEMA = "doc_id long, start int, windows int, anchor long, piece long, side int, again boolean"
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -110,18 +110,38 @@ def pieces_of(units: ByteUnits | WordUnits, length: int, gram: int) -> Iterator[
                hasher(starts[begin], ends[begin + count + length - 2]))
 
 
+def settle_copies(doc_ids: np.ndarray, start: np.ndarray, anchor: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settle equal pieces that one task has read, so that a passage found everywhere does not meet in one place.
+
+    The earliest piece goes on to the search by anchor with ``side`` 0, and with ``again`` if there are
+    others. These are known to be copies and get other sides, which spreads them.
+    """
+    order = np.lexsort((start, doc_ids, piece, anchor))
+    new = np.r_[True, (np.diff(anchor[order]) != 0) | (np.diff(piece[order]) != 0)]
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    elsewhere = (doc_ids[order] != doc_ids[order[lead]]) | (start[order] != start[order[lead]])
+    side, again = np.zeros(len(order), np.int32), np.zeros(len(order), bool)
+    side[order[elsewhere]] = 1 + np.flatnonzero(elsewhere)
+    again[order[elsewhere]] = again[order[lead[elsewhere]]] = True
+    return side, again
+
+
 def find_pieces(docs: DataFrame, text: Column, kind: type, length: int, gram: int) -> DataFrame:
     """Every piece of every document (columns of ``PIECE_SCHEMA``); documents under ``length`` units have none."""
 
     def find(batches):
         for batch in batches:
-            ids = batch.column(0)
-            for base, data, bounds in grouped_rows(batch.column(1)):
-                for row, start, count, anchor, piece in pieces_of(kind(data, bounds), length, gram):
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(row + base)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
-                         pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64))],
-                        names=["doc_id", "start", "windows", "anchor", "piece"])
+            found = [(row + base, *rest) for base, data, bounds in grouped_rows(batch.column(1))
+                     for row, *rest in pieces_of(kind(data, bounds), length, gram)]
+            if not found:
+                continue
+            row, start, count, anchor, piece = map(np.concatenate, zip(*found))
+            doc_ids = batch.column(0).take(pa.array(row))
+            side, again = settle_copies(doc_ids.fill_null(-(1 << 63)).to_numpy(), start, anchor, piece)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)),
+                 pa.array(piece.view(np.int64)), pa.array(side), pa.array(again)],
+                names=["doc_id", "start", "windows", "anchor", "piece", "side", "again"])
 
     return docs.select(F.col("doc_id").cast("long"), text.cast("binary")).mapInArrow(find, PIECE_SCHEMA)
 
@@ -134,12 +154,13 @@ def shared_pieces(docs: DataFrame, text: Column, kind: type, length: int, gram:
     and its text stand in the same place and are no copies of each other.
     """
     place = F.struct("doc_id", "start")
-    equal, near = Window.partitionBy("anchor", "piece"), Window.partitionBy("anchor")
-    found = (find_pieces(docs, text, kind, length, gram).repartition("anchor")
+    equal, near = Window.partitionBy("anchor", "side", "piece"), Window.partitionBy("anchor", "side")
+    found = (find_pieces(docs, text, kind, length, gram).repartition("anchor", "side")
              .withColumns({"_low": F.min(place).over(equal), "_high": F.max(place).over(equal)})
              .withColumn("mixed", F.min("piece").over(near) != F.max("piece").over(near))
-             .select("doc_id", "start", "windows", "anchor", "mixed", (place == F.col("_low")).alias("first"),
-                     (F.col("_low") != F.col("_high")).alias("copied"))
+             .select("doc_id", "start", "windows", "anchor", "mixed",
+                     ((F.col("side") == 0) & (place == F.col("_low"))).alias("first"),
+                     (F.col("again") | (F.col("_low") != F.col("_high"))).alias("copied"))
              .where("mixed or copied"))
     path = new_run_dir(docs.sparkSession, "shared-pieces")
     found.write.parquet(path)
