@@ -2,7 +2,7 @@
 
 One global model serves every series; the target encoding tells series apart. A fitted model is a
 folder holding the time origin, the target encoding and holiday days (Parquet), the time-feature
-table, the input standardisation, the MLlib tree ensemble and the network weights. Scoring uses
+table, the input standardisation, the trees and the network weights. Scoring uses
 only DataFrame operations and stream-static joins, so the same model scores a batch table or a
 stream, and a model loaded in a new job scores exactly as the job that fitted it.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import clip_nonnegative
+from panelcast.models.cell_trees import CellTrees, fit_cell_trees
 from panelcast.models.network import NetworkModel, NetworkRegressor
 from panelcast.models.scaling import StandardScale
 from panelcast.operators.holidays import add_holiday_flag
@@ -81,7 +81,7 @@ class ForecastModel:
     encoding: DataFrame
     holidays: DataFrame
     scale: StandardScale
-    trees: GBTRegressionModel
+    trees: CellTrees
     network: NetworkModel
     tree_weight: float = 0.8
     network_weight: float = 0.2
@@ -98,7 +98,7 @@ class ForecastModel:
         """Add ``tree_pred``, ``network_pred`` and the blended, floored ``num_sold`` to a table of inputs."""
         scaled_names = [f"_x{i}" for i in range(len(FORECAST_INPUTS))]
         scaled = inputs.select("*", *[c.alias(n) for c, n in zip(self.scale.columns(), scaled_names)])
-        with_trees = tree_predictions(self.trees, scaled, scaled_names)
+        with_trees = scaled.withColumn("tree_pred", self.trees.predict_column())
         net = NetworkModel(scaled_names, self.network.hidden, self.network.activation, self.network.weights,
                            self.network.y_mean, self.network.y_scale)
         out = with_trees.withColumn("network_pred", net.predict_column()).drop(*scaled_names)
@@ -117,11 +117,11 @@ class ForecastModel:
         meta = {"origin": self.origin.isoformat(), "scale": self.scale.to_dict(),
                 "tree_weight": self.tree_weight, "network_weight": self.network_weight,
                 "inputs": FORECAST_INPUTS}
-        spark.createDataFrame([(json.dumps(meta), self.network.to_json())], "meta string, network string") \
+        parts = (json.dumps(meta), self.network.to_json(), bytearray(self.trees.to_bytes()))
+        spark.createDataFrame([parts], "meta string, network string, trees binary") \
             .coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta")
         self.encoding.write.mode("errorifexists").parquet(f"{path}/target_encoding")
         self.holidays.select("country", "date").write.mode("errorifexists").parquet(f"{path}/holiday_days")
-        self.trees.save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForecastModel":
@@ -130,12 +130,12 @@ class ForecastModel:
         meta = json.loads(row["meta"])
         holidays = broadcast_if_small(spark.read.parquet(f"{path}/holiday_days").withColumn("is_holiday", F.lit(1)))
         return cls(dt.date.fromisoformat(meta["origin"]), spark.read.parquet(f"{path}/target_encoding"),
-                   holidays, StandardScale.from_dict(meta["scale"]), GBTRegressionModel.load(f"{path}/trees"),
+                   holidays, StandardScale.from_dict(meta["scale"]), CellTrees.from_bytes(bytes(row["trees"])),
                    NetworkModel.from_json(row["network"]), meta["tree_weight"], meta["network_weight"])
 
 
-TREE_ROWS_PER_PARTITION = 2_000_000
-"""Upper size of a cached partition of the tree input (about 170 bytes a row)."""
+OWN_INPUTS = ["is_holiday", ENCODING_COLUMN]
+"""Inputs that depend on the series too; all others follow from the date."""
 
 
 def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network: NetworkRegressor | None = None,
@@ -152,22 +152,17 @@ def fit_forecast_model(panel: Panel, trees: TreeSettings | None = None, network:
     encoding = fit_target_encoding(hist).persist()
     model = ForecastModel(panel.origin, encoding, panel.holiday_days(), StandardScale(FORECAST_INPUTS, [], []),
                           None, None, tree_weight, network_weight)
-    rows = (model.inputs(hist).select("id", *FORECAST_INPUTS,
+    rows = (model.inputs(hist).select("id", "date", *FORECAST_INPUTS,
                                       F.coalesce(F.col("num_sold"), F.lit(0.0)).alias("label"))
             .persist())
     model.scale = StandardScale.fit(rows, FORECAST_INPUTS)
-    # Boosting runs one job per tree level; spreading its cached input over every core (instead of
-    # the few partitions adaptive execution coalesces a small shuffle into) keeps each level parallel,
-    # and more partitions than cores keep each cached partition near TREE_ROWS_PER_PARTITION rows.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(parallelism, math.ceil(rows.count() / TREE_ROWS_PER_PARTITION))
-    scaled = rows.select("id", "label", *model.scale.columns()).repartition(parts, "id").persist()
-    # The two halves are independent and both wait on many short Spark jobs, so they are fitted at
-    # the same time from two driver threads.
+    scaled = rows.select("id", "label", *model.scale.columns())
+    by_day = [c for c in FORECAST_INPUTS if c not in OWN_INPUTS]
+    # The two halves are independent, so they are fitted at the same time from two driver threads.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        tree_job = pool.submit(fit_trees, scaled, FORECAST_INPUTS, "label", trees)
+        tree_job = pool.submit(fit_cell_trees, rows, by_day, OWN_INPUTS, "label", trees.n_estimators, trees.learning_rate,
+                               trees.max_depth, trees.min_child_weight, trees.gamma)
         network_job = pool.submit(network.fit, scaled, FORECAST_INPUTS, "label", "id")
         model.trees, model.network = tree_job.result(), network_job.result()
-    scaled.unpersist()
     rows.unpersist()
     return model

@@ -49,6 +49,17 @@ def forward(weights: list[np.ndarray], x: np.ndarray, activation: str) -> np.nda
     return a[:, 0]
 
 
+def predict_rows(weights: list[np.ndarray], x: np.ndarray, activation: str) -> np.ndarray:
+    """The output of :func:`forward` with sums in a fixed order, so a row's value does not depend on its batch."""
+    last = len(weights) // 2 - 1
+    for i in range(last + 1):
+        matrix, z = weights[2 * i], np.tile(weights[2 * i + 1], (len(x), 1)).astype(float)
+        for column, row in zip(x.T, matrix):
+            z += column[:, None] * row
+        x = z if i == last else _activate(activation, z)
+    return x[:, 0]
+
+
 def loss_and_grads(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, activation: str,
                    alpha: float) -> tuple[float, list[np.ndarray]]:
     """Half mean squared error plus (alpha / 2n) times the squared weights, and its gradients."""
@@ -186,7 +197,7 @@ class NetworkModel:
 
         @F.pandas_udf(T.DoubleType())
         def predict(x: pd.DataFrame) -> pd.Series:
-            out = forward(weights, x.to_numpy(dtype=float), activation)
+            out = predict_rows(weights, x.to_numpy(dtype=float), activation)
             return pd.Series(out * y_scale + y_mean)
 
         return predict(F.struct(*[F.col(c) for c in self.features]))
@@ -219,6 +230,7 @@ class NetworkRegressor:
     seed: int = 0
     partitions: int | None = None
     rows_per_partition: int = 50_000
+    shards: int = 8
     max_rows_per_partition: int = 2_000_000
     driver_merge_partitions: int = 64
 
@@ -234,13 +246,12 @@ class NetworkRegressor:
                               F.count(F.when(~F.col("_val"), 1)), F.count(F.lit(1))).first()
         if not stats[2]:
             raise ValueError("no training rows")
-        # Partitions hold about rows_per_partition rows each, so each task's local Adam pass is long
-        # enough to pay for the job, but no more partitions than the cluster runs at once (each one
-        # adds a model to the average) unless a partition would exceed max_rows_per_partition.
+        # Each partition adds a model to the average, so their number follows from the rows alone and
+        # the fitted network is the same on every cluster.
         n_rows = stats[3]
         parts = self.partitions or max(
             1, math.ceil(n_rows / self.max_rows_per_partition),
-            min(math.ceil(n_rows / self.rows_per_partition), df.sparkSession.sparkContext.defaultParallelism))
+            min(math.ceil(n_rows / self.rows_per_partition), self.shards))
         rows = (projected.repartition(parts, F.xxhash64(F.col(key), F.lit(self.seed + 1)))
                 .sortWithinPartitions("_key")
                 .drop("_key"))

@@ -55,11 +55,11 @@ def rule_is_complete(kind: Column = None) -> Column:
     fixed_ok = month_ok & F.col("day").between(1, 31) & (F.col("day") <= _longest_month_length(F.col("month")))
     nth_ok = (month_ok & F.col("weekday").between(1, 7)
               & (F.col("nth").between(1, 4) | (F.col("nth") == -1)))
-    return (F.when(kind == "fixed", fixed_ok)
-            .when(kind == "nth_weekday", nth_ok)
-            .when(kind == "easter", F.col("offset_days").isNotNull())
-            .when(kind == "explicit", F.col("date").isNotNull())
-            .otherwise(F.lit(False)))
+    complete = (F.when(kind == "fixed", fixed_ok)
+                .when(kind == "nth_weekday", nth_ok)
+                .when(kind == "easter", F.col("offset_days").isNotNull())
+                .when(kind == "explicit", F.col("date").isNotNull()))
+    return F.coalesce(complete, F.lit(False))
 
 
 def _rule_date(year: Column) -> Column:

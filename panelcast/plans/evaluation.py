@@ -261,23 +261,17 @@ LAG_BASELINE_INPUTS = ["const", "trend", "s_2", "s_3", "s_4", "s_5", "s_6", "s_7
                        "mean_lag_7", "mean_lag_30", "mean_lag_last_week"]
 
 
-LAG_BASELINE_MAX_SERIES_ROWS = 2_000_000
-"""Largest series fitted inside one task; longer series are fitted by distributed boosting."""
-
 _LAG_BASELINE_SCHEMA = "country string, store string, product string, n_train bigint, n_valid bigint, mape double"
 
 
 def lag_baseline_backtest(spark: SparkSession, tables_dir: str, n_trees: int = 200, learning_rate: float = 0.1,
-                          min_rows: int = 40, fraction: float = 0.25,
-                          max_series_rows: int = LAG_BASELINE_MAX_SERIES_ROWS) -> DataFrame:
+                          min_rows: int = 40, fraction: float = 0.25) -> DataFrame:
     """One-step-ahead backtest of boosted trees fitted per series on trend, weekly dummies and lagged means.
 
     Lagged means are windows over each series (split into blocks when a series is very large) and
     the trend counts from each series' own first date. Rows with a known label then go, one series
     per group, to ``applyInPandas``, which fits trees on the first rows in (date, id) order and scores
-    the last ``ceil(fraction m)``. A series with more than ``max_series_rows`` labelled rows is not
-    sent to one task: it is fitted by MLlib boosting over the cluster instead (same trees, rate and
-    depth, missing inputs ranked below every observed value as the in-task trees do).
+    the last ``ceil(fraction m)``. A series has one row a day, so a group is bounded by the days of its span.
     """
     import numpy as np
     import pandas as pd
@@ -285,12 +279,11 @@ def lag_baseline_backtest(spark: SparkSession, tables_dir: str, n_trees: int = 2
     from panelcast.functions.metrics import MAPE_EPSILON
     from panelcast.functions.time_features import time_feature_columns
     from panelcast.models.series_trees import fit_series_trees
-    from panelcast.operators.sizing import broadcast_if_small
     from panelcast.operators.windows import lagged_rolling_means
 
     hist = load_clean_history(spark, tables_dir)
     origins = hist.groupBy(*KEYS).agg(F.min("date").alias("_origin"))
-    lagged = lagged_rolling_means(hist).join(broadcast_if_small(origins), KEYS)
+    lagged = lagged_rolling_means(hist).join(origins, KEYS)
     rows = (lagged.where(F.col("num_sold").isNotNull())
             .select(*KEYS, "date", "id", *time_feature_columns("date", F.col("_origin"), fourier=False),
                     "mean_lag_7", "mean_lag_30", "mean_lag_last_week", "num_sold"))
@@ -311,39 +304,4 @@ def lag_baseline_backtest(spark: SparkSession, tables_dir: str, n_trees: int = 2
                              "product": [pdf["product"].iloc[0]], "n_train": [m - n_valid],
                              "n_valid": [n_valid], "mape": [float(ape.mean())]})
 
-    labelled = hist.where(F.col("num_sold").isNotNull()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_m"))
-    hot = [tuple(r) for r in labelled.where((F.col("_m") > max_series_rows) & (F.col("_m") >= min_rows))
-           .select(*KEYS).collect()]
-    if not hot:
-        return rows.groupBy(*KEYS).applyInPandas(one_series, _LAG_BASELINE_SCHEMA)
-    hot_keys = spark.createDataFrame(hot, ", ".join(f"{k} string" for k in KEYS))
-    out = (rows.join(F.broadcast(hot_keys), KEYS, "left_anti")
-           .groupBy(*KEYS).applyInPandas(one_series, _LAG_BASELINE_SCHEMA))
-    for key in hot:
-        same_series = F.lit(True)
-        for column, value in zip(KEYS, key):
-            same_series = same_series & (F.col(column) == value)
-        out = out.unionByName(_hot_series_backtest(spark, rows.where(same_series), key, n_trees, learning_rate,
-                                                   fraction))
-    return out
-
-
-def _hot_series_backtest(spark: SparkSession, rows: DataFrame, key: tuple, n_trees: int, learning_rate: float,
-                         fraction: float) -> DataFrame:
-    """The lag baseline of one large series, fitted and scored over the cluster."""
-    from pyspark.ml.feature import VectorAssembler
-
-    from panelcast.models.forecast import TreeSettings
-
-    ordered = with_ordinal(rows, ["date", "id"])
-    m = ordered.count()
-    n_valid = math.ceil(fraction * m)
-    below_all = F.lit(-1e300)
-    inputs = [F.coalesce(F.col(c).cast("double"), below_all).alias(c) for c in LAG_BASELINE_INPUTS]
-    assembler = VectorAssembler(inputCols=LAG_BASELINE_INPUTS, outputCol="features")
-    prepared = ordered.select("ordinal", *inputs, F.col("num_sold").cast("double").alias("label"))
-    train = assembler.transform(prepared.where(F.col("ordinal") < m - n_valid))
-    valid = assembler.transform(prepared.where(F.col("ordinal") >= m - n_valid))
-    trees = TreeSettings(n_estimators=n_trees, learning_rate=learning_rate).estimator().fit(train)
-    mape = (trees.transform(valid).agg(F.avg(abs_pct_error(F.col("label"), F.col("tree_pred")))).first()[0])
-    return spark.createDataFrame([(*key, m - n_valid, n_valid, mape)], _LAG_BASELINE_SCHEMA)
+    return rows.groupBy(*KEYS).applyInPandas(one_series, _LAG_BASELINE_SCHEMA)

@@ -1,6 +1,6 @@
 """Forecast jobs: fit the blend, forecast the horizon, validate, and report on the forecast.
 
-Fitting 1,100 boosted trees is the costly step, so a fitted model is saved once per input data
+Fitting is the costly step, so a fitted model is saved once per input data
 under the shared folder (keyed by the input files and the settings) and later jobs on the same
 data load it instead of refitting, as a scoring service would.
 """
@@ -23,7 +23,7 @@ from panelcast.operators.ordering import with_ordinal
 from panelcast.plans.context import Panel
 from panelcast.plans.evaluation import write_forecast_csv
 from panelcast.plans.features import FORECAST_INPUTS, history_matrix, time_feature_table_for
-from panelcast.session import new_run_dir, path_exists, shared_dir
+from panelcast.session import new_run_dir, publish, published, shared_dir
 from panelcast.sources.tables import table_path
 
 FORECAST_TABLES = ["sales_history", "sales_horizon", "holiday_rules"]
@@ -62,19 +62,17 @@ def fitted_forecast_model(spark: SparkSession, tables_dir: str, trees: TreeSetti
     """
     trees, network = trees or TreeSettings(), network or NetworkRegressor()
     home = _model_home(spark, tables_dir, "forecast", _settings_dict(trees, network))
-    if not path_exists(spark, f"{home}/_COMPLETE"):
+    folder = published(spark, home)
+    if folder is None:
         panel = Panel.load(spark, tables_dir)
         model = fit_forecast_model(panel, trees, network)
         folder = new_run_dir(spark, "model")
+        forecast = model.forecast(panel.horizon).select("id", *KEYS, "date", "tree_pred", "network_pred", "num_sold")
+        forecast.write.parquet(f"{folder}/forecast")
         model.save(f"{folder}/model")
         time_feature_table_for(spark, panel.origin, panel.last_date).write.parquet(f"{folder}/time_features")
-        loaded = ForecastModel.load(spark, f"{folder}/model")
-        forecast = loaded.forecast(panel.horizon).select("id", *KEYS, "date", "tree_pred", "network_pred", "num_sold")
-        forecast.write.parquet(f"{folder}/forecast")
         write_forecast_csv(spark.read.parquet(f"{folder}/forecast"), f"{folder}/forecast_csv")
-        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("errorifexists").parquet(home)
-        spark.createDataFrame([(1,)], "done int").coalesce(1).write.parquet(f"{home}/_COMPLETE")
-    folder = spark.read.parquet(home).where(F.col("folder").isNotNull()).first()["folder"]
+        folder = publish(spark, home, folder)
     return ForecastModel.load(spark, f"{folder}/model"), folder
 
 
@@ -155,7 +153,8 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, fraction: float =
     """
     trees, network = TreeSettings(), NetworkRegressor()
     home = _model_home(spark, tables_dir, "holdout", {"fraction": fraction, **_settings_dict(trees, network)})
-    if not path_exists(spark, f"{home}/_COMPLETE"):
+    folder = published(spark, home)
+    if folder is None:
         panel = Panel.load(spark, tables_dir)
         ordered = with_ordinal(panel.history)
         n = ordered.count()
@@ -167,11 +166,10 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, fraction: float =
                   .select("id", "tree_pred", "network_pred", F.col("_label").alias("num_sold")))
         folder = new_run_dir(spark, "holdout")
         scored.write.parquet(f"{folder}/predictions")
-        spark.createDataFrame([(folder, cut, n - cut)], "folder string, n_train bigint, n_valid bigint") \
-            .coalesce(1).write.mode("errorifexists").parquet(home)
-        spark.createDataFrame([(1,)], "done int").coalesce(1).write.parquet(f"{home}/_COMPLETE")
-    meta = spark.read.parquet(home).first()
-    return spark.read.parquet(f"{meta['folder']}/predictions"), meta["n_train"], meta["n_valid"]
+        spark.createDataFrame([(cut, n - cut)], "n_train bigint, n_valid bigint").coalesce(1).write.parquet(f"{folder}/sizes")
+        folder = publish(spark, home, folder)
+    sizes = spark.read.parquet(f"{folder}/sizes").first()
+    return spark.read.parquet(f"{folder}/predictions"), sizes["n_train"], sizes["n_valid"]
 
 
 def blended_mape(preds: DataFrame, network_weight: float) -> F.Column:

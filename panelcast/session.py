@@ -74,9 +74,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish(spark: SparkSession, name: str, folder: str) -> str:
+    """Make a finished ``folder`` known under ``name`` in one step; returns the folder that is known there.
+
+    The pointer is written aside and then renamed, so a job that stops earlier leaves nothing behind
+    under the name. Where two jobs finish at once, either result may stay, and it is whole.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(name).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside = path(f"{name}.{uuid.uuid4().hex}")
+    stream = fs.create(aside)
+    stream.write(bytearray(folder.encode()))
+    stream.close()
+    if not fs.exists(path(name)):
+        fs.rename(aside, path(name))
+    return published(spark, name) or folder
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """The folder known under ``name``, if any."""
+    return spark.read.text(name).first()[0] if path_exists(spark, name) else None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python file APIs."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "shared_dir", "new_run_dir", "path_exists", "local_path", "RECOMMENDED_CONF"]
+__all__ = ["build_session", "shared_dir", "new_run_dir", "path_exists", "publish", "published", "local_path", "RECOMMENDED_CONF"]

@@ -63,15 +63,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's folder as a stream of Parquet deliveries, with the same fixed schema.
 
-    Every file named ``<name>.parquet`` (or ``<name>*.parquet`` deliveries added later) becomes input.
+    Every file or folder of part files named ``<name>*.parquet`` is input, also those delivered later.
+    A micro-batch takes all new files, or ``max_files_per_trigger``.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(tables_dir))
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(f"{tables_dir}/{name}*.parquet")
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.models.cell_trees import CellTrees, boost
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
-from panelcast.models.network import NetworkRegressor, init_weights, loss_and_grads
+from panelcast.models.network import NetworkRegressor, forward, init_weights, loss_and_grads, predict_rows
 from panelcast.models.scaling import StandardScale
 from panelcast.plans.context import Panel
 from panelcast.plans.requests import score_request_table
@@ -94,20 +95,30 @@ def test_executor_merge_equals_driver_merge(spark, sf001):
     assert on_driver.history == on_executors.history
 
 
-def test_large_series_backtest_matches_in_task_fits(spark, sf001):
-    from panelcast.plans.evaluation import lag_baseline_backtest
-
-    def by_series(df):
-        return {(r["country"], r["store"], r["product"]): r for r in df.collect()}
-
-    in_task = by_series(lag_baseline_backtest(spark, sf001, n_trees=20))
-    distributed = by_series(lag_baseline_backtest(spark, sf001, n_trees=20, max_series_rows=1))
-    assert in_task.keys() == distributed.keys() and in_task
-    for key, row in in_task.items():
-        other = distributed[key]
-        assert (row["n_train"], row["n_valid"]) == (other["n_train"], other["n_valid"])
-        print(key, row["mape"], other["mape"])
-        assert other["mape"] == pytest.approx(row["mape"], rel=0.25)
+def test_trees_on_sums_equal_trees_on_rows():
+    rng = np.random.default_rng(4)
+    day, own = rng.integers(0, 40, 3000), rng.integers(0, [2, 6], (3000, 2))
+    day_codes = np.stack([np.arange(40), np.arange(40) % 7, np.arange(40) // 10], axis=1)
+    label = day % 7 + 3.0 * own[:, 1] * own[:, 0] + rng.integers(0, 3, 3000)
+    cells, cell = np.unique(np.c_[day, own], axis=0, return_inverse=True)
+    settings = dict(n_trees=20, learning_rate=0.3, max_depth=4, min_child_weight=5, gamma=0.0)
+    by_row = boost(day, day_codes, own, np.ones(3000), label, **settings)
+    by_cell = boost(cells[:, 0], day_codes, cells[:, 1:], np.bincount(cell).astype(float), np.bincount(cell, label), **settings)
+    edges = [np.arange(40.0), np.arange(7.0), np.arange(4.0), np.arange(2.0), np.arange(6.0)]
+    inputs = np.c_[day_codes[day], own].astype(float)
+    # Splits that divide the rows alike may differ in the input they name, so predictions are compared.
+    predicted = CellTrees(list("abcde"), edges, *by_cell).predict(inputs)
+    assert np.allclose(predicted, CellTrees(list("abcde"), edges, *by_row).predict(inputs))
+    assert np.array_equal(predicted, CellTrees.from_bytes(CellTrees(list("abcde"), edges, *by_cell).to_bytes()).predict(inputs))
+    assert np.mean((predicted - label) ** 2) < 0.1 * np.var(label)
+
+
+def test_network_value_does_not_depend_on_the_batch():
+    rng = np.random.default_rng(5)
+    weights, x = init_weights([18, 32, 16, 8, 1], "tanh", seed=2), rng.normal(size=(50, 18))
+    together = predict_rows(weights, x, "tanh")
+    assert np.allclose(together, forward(weights, x, "tanh"))
+    assert all(predict_rows(weights, x[i:i + 1], "tanh")[0] == together[i] for i in range(50))
 
 
 def test_blend_fits_and_forecasts_on_dirty_tables(spark, odd):
