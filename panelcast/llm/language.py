@@ -25,7 +25,7 @@ SAMPLE_DOCS = 500
 """About so many labelled documents of each language are learned from, drawn over the whole table."""
 CALIBRATION_SHARE = 5
 """One in so many sampled documents sets the rejection limits instead of being counted."""
-SLACK = 2.0
+SLACK = 3.0
 """A text may stray from its language so many times as far as the farthest calibration text."""
 STEADY_CHARS = 400
 """From so many characters on, a longer text is not expected to stray less."""
