@@ -4,17 +4,20 @@ MLlib has no neural regressor, so training uses local updates with averaging (Mc
 2017): each epoch, every partition starts from the current global weights, runs one pass of
 mini-batch Adam over its own rows in NumPy, and returns its weights; they are averaged by row
 count. Only the weights (a few thousand numbers per partition) travel; training rows never leave
-the executors. With many partitions the average is summed on the executors, so the driver receives
-one weight vector per epoch whatever the partition count. Rows are spread over partitions by a seeded hash of their key, so each
-partition sees a mix of series, and a fixed tenth of rows (also by hash) measures R^2 for early
-stopping, which keeps the best weights seen.
+the executors. With many partitions the average is summed on the executors first, so the driver receives
+a bounded number of weight vectors per epoch whatever the partition count. Rows are spread over partitions
+by a seeded hash of their key, so each partition sees a mix of series, and a fixed tenth of rows (also by
+hash) measures R^2 for early stopping, which keeps the best weights seen.
+
+Networks of the same shape are trained together: their weights are stacked along a leading axis, so an
+epoch of all of them is one Spark job and one pass over the rows.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -61,24 +64,29 @@ def predict_rows(weights: list[np.ndarray], x: np.ndarray, activation: str) -> n
 
 
 def loss_and_grads(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, activation: str,
-                   alpha: float) -> tuple[float, list[np.ndarray]]:
-    """Half mean squared error plus (alpha / 2n) times the squared weights, and its gradients."""
+                   alpha) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Half mean squared error plus (alpha / 2n) times the squared weights, and its gradients.
+
+    Weights may be stacked along a leading axis, with one ``alpha`` for each network of the stack.
+    """
     n = x.shape[0]
     n_layers = len(weights) // 2
+    alpha = np.asarray(alpha, dtype=weights[0].dtype)
+    decay = alpha[..., None, None] / n
     acts = [x]
     for i in range(n_layers):
-        z = acts[-1] @ weights[2 * i] + weights[2 * i + 1]
+        z = acts[-1] @ weights[2 * i] + weights[2 * i + 1][..., None, :]
         acts.append(z if i == n_layers - 1 else _activate(activation, z))
-    diff = acts[-1][:, 0] - y
-    loss = 0.5 * float(np.mean(diff ** 2))
-    loss += 0.5 * alpha / n * sum(float(np.sum(weights[2 * i] ** 2)) for i in range(n_layers))
+    diff = acts[-1][..., 0] - y
+    loss = 0.5 * np.mean(diff ** 2, axis=-1)
+    loss = loss + 0.5 * alpha / n * sum(np.sum(weights[2 * i] ** 2, axis=(-2, -1)) for i in range(n_layers))
     grads: list[np.ndarray] = [None] * len(weights)
-    delta = (diff / n)[:, None]
+    delta = (diff / n)[..., None]
     for i in reversed(range(n_layers)):
-        grads[2 * i] = acts[i].T @ delta + alpha / n * weights[2 * i]
-        grads[2 * i + 1] = delta.sum(axis=0)
+        grads[2 * i] = np.swapaxes(acts[i], -2, -1) @ delta + decay * weights[2 * i]
+        grads[2 * i + 1] = delta.sum(axis=-2)
         if i > 0:
-            delta = (delta @ weights[2 * i].T) * _activation_grad(activation, acts[i])
+            delta = (delta @ np.swapaxes(weights[2 * i], -2, -1)) * _activation_grad(activation, acts[i])
     return loss, grads
 
 
@@ -95,30 +103,28 @@ def init_weights(sizes: list[int], activation: str, seed: int) -> list[np.ndarra
 
 
 def _flatten(arrays: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([a.ravel() for a in arrays])
+    """Stacked arrays as one row of numbers per network."""
+    return np.concatenate([a.reshape(len(a), -1) for a in arrays], axis=1)
 
 
 def _unflatten(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
-    out, pos = [], 0
-    for a in like:
-        out.append(flat[pos:pos + a.size].reshape(a.shape))
-        pos += a.size
-    return out
+    ends = np.cumsum([a[0].size for a in like])[:-1]
+    return [part.reshape(len(flat), *a.shape[1:]) for part, a in zip(np.split(flat, ends, axis=1), like)]
 
 
 def local_epoch(weights, m, v, step, x, y, activation, alpha, lr, batch_size, rng,
                 beta1=0.9, beta2=0.999, eps=1e-8):
-    """One shuffled pass of mini-batch Adam over ``x, y``; returns weights, moments and step count."""
-    order = rng.permutation(x.shape[0])
+    """One shuffled pass of mini-batch Adam over ``x, y`` for a stack of networks; returns weights, moments and step count."""
+    order, kind = rng.permutation(x.shape[0]), x.dtype
     for start in range(0, x.shape[0], batch_size):
         idx = order[start:start + batch_size]
         _, grads = loss_and_grads(weights, x[idx], y[idx], activation, alpha)
         step += 1
-        lr_t = lr * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)
+        lr_t = (lr * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)).astype(kind)
         for i, g in enumerate(grads):
             m[i] = beta1 * m[i] + (1 - beta1) * g
             v[i] = beta2 * v[i] + (1 - beta2) * g * g
-            weights[i] = weights[i] - lr_t * m[i] / (np.sqrt(v[i]) + eps)
+            weights[i] = weights[i] - lr_t.reshape(-1, *[1] * (g.ndim - 1)) * m[i] / (np.sqrt(v[i]) + eps)
     return weights, m, v, step
 
 
@@ -143,39 +149,31 @@ def _pack_fn(features):
     return pack
 
 
-_ROUND_SCHEMA = T.StructType([
-    T.StructField("part", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType())),
-    T.StructField("step", T.LongType()),
-])
-_N_TOTALS = 5  # leading entries of `values`: training rows, validation rows, SSE, sum and sum of squares
+_ROUND_SCHEMA = "part int, numbers binary, step long"
+"""Result of one partition's epoch: per network the totals below, then its state times the training rows."""
+_N_TOTALS = 5  # training rows, validation rows, squared error, sum and sum of squares of validation labels
 
 
-def _merge_on_driver(round_out: DataFrame) -> tuple[np.ndarray, int]:
-    """Sum the partitions' value vectors in partition order on the driver; the largest step."""
-    rows = sorted(round_out.collect(), key=lambda r: r["part"])
-    if not rows:
-        return np.zeros(_N_TOTALS), -1
-    totals = 0.0
-    for r in rows:
-        totals = totals + np.asarray(r["values"], dtype=np.float64)
-    return np.asarray(totals, dtype=np.float64), max(r["step"] for r in rows)
+def _sum_numbers(rows: pd.DataFrame, part: int) -> pd.DataFrame:
+    """The numbers of several partitions added in partition order, as those of one."""
+    total = 0.0
+    for numbers in rows.sort_values("part")["numbers"]:
+        total = total + np.frombuffer(numbers)
+    return pd.DataFrame({"part": [part], "numbers": [np.asarray(total).tobytes()], "step": [rows["step"].max()]})
 
 
-def _merge_on_executors(round_out: DataFrame) -> tuple[np.ndarray, int]:
-    """The same sums computed on the executors: one row per vector position reaches the driver.
+def _merge(round_out: DataFrame, parts: int, on_driver: int) -> tuple[np.ndarray, int]:
+    """Sum of all partitions' numbers and the largest step; at most ``on_driver`` rows reach the driver.
 
-    Each position's terms are added in partition order, exactly as :func:`_merge_on_driver` does,
-    so the choice of path never changes the result.
+    While there are more, the executors add them up 64 at a time.
     """
-    cells = round_out.select("part", "step", F.posexplode("values").alias("pos", "v"))
-    summed = (cells.groupBy("pos")
-              .agg(F.sort_array(F.collect_list(F.struct("part", "v"))).alias("_terms"), F.max("step").alias("_step"))
-              .select("pos", F.aggregate("_terms", F.lit(0.0), lambda acc, t: acc + t["v"]).alias("v"), "_step")
-              .collect())
-    values = np.zeros(len(summed), dtype=np.float64)
-    for r in summed:
-        values[r["pos"]] = r["v"]
-    return values, max(r["_step"] for r in summed)
+    while parts > max(on_driver, 1):
+        group = F.floor(F.col("part") / 64).cast("int")
+        round_out = (round_out.withColumn("group", group).groupBy("group")
+                     .applyInPandas(lambda key, rows: _sum_numbers(rows, key[0]), _ROUND_SCHEMA))
+        parts = math.ceil(parts / 64)
+    merged = _sum_numbers(pd.DataFrame([tuple(r) for r in round_out.collect()], columns=["part", "numbers", "step"]), 0)
+    return np.frombuffer(merged["numbers"][0]), int(merged["step"][0])
 
 
 @dataclass
@@ -234,8 +232,8 @@ class NetworkRegressor:
     max_rows_per_partition: int = 2_000_000
     driver_merge_partitions: int = 64
 
-    def fit(self, df: DataFrame, features: list[str], label: str, key: str) -> NetworkModel:
-        """Train on ``df`` (inputs already scaled); ``key`` is a unique row key used for seeded hashing."""
+    def pack(self, df: DataFrame, features: list[str], label: str, key: str) -> PackedRows:
+        """Spread and cache the rows to train on (inputs already scaled); ``key`` is a unique row key used for seeded hashing."""
         bucket = F.pmod(F.xxhash64(F.col(key), F.lit(self.seed)), F.lit(1000))
         projected = df.select(*[F.col(c).cast("double").alias(c) for c in features],
                               F.col(label).cast("double").alias("_y"),
@@ -258,76 +256,93 @@ class NetworkRegressor:
         # Rows are packed once into NumPy buffers (one row per Arrow batch) and cached, so an epoch
         # reads a few binary values per partition instead of converting every row again.
         data = rows.mapInPandas(_pack_fn(features), _PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-        y_mean = float(stats[0])
-        y_scale = float(stats[1]) if stats[1] else 1.0
-        sizes = [len(features), *self.hidden, 1]
-        weights = init_weights(sizes, self.activation, self.seed)
-        moments = [np.zeros_like(w) for w in weights]
-        second = [np.zeros_like(w) for w in weights]
-        step = 0
-        best_score, best_weights, stall = -np.inf, [w.copy() for w in weights], 0
-        history = []
-        settings = (self.activation, self.alpha, self.learning_rate, self.batch_size, self.seed)
-        merge = _merge_on_driver if parts <= self.driver_merge_partitions else _merge_on_executors
-        for epoch in range(self.max_epochs):
-            round_out = data.mapInPandas(_epoch_fn(weights, moments, second, step, features, y_mean, y_scale,
-                                                   settings, epoch), _ROUND_SCHEMA)
-            totals, new_step = merge(round_out)
-            total, val_n, sse, s1, s2 = totals[:_N_TOTALS]
+        return PackedRows(data, list(features), parts, float(stats[0]), float(stats[1]) if stats[1] else 1.0)
+
+    def fit(self, df: DataFrame, features: list[str], label: str, key: str) -> NetworkModel:
+        """Train one network on ``df``; see :meth:`pack` for the arguments."""
+        rows = self.pack(df, features, label, key)
+        model, = fit_networks([self], rows)
+        rows.data.unpersist()
+        return model
+
+
+@dataclass
+class PackedRows:
+    """Cached training rows that any number of fits may share, with the label's mean and deviation."""
+
+    data: DataFrame
+    features: list[str]
+    partitions: int
+    y_mean: float
+    y_scale: float
+
+
+def fit_networks(settings: list[NetworkRegressor], rows: PackedRows) -> list[NetworkModel]:
+    """Train networks together that may differ in ``alpha`` and ``learning_rate`` only.
+
+    Each stops by its own validation score, after which the others go on without it.
+    """
+    first = settings[0]
+    if any(replace(s, alpha=first.alpha, learning_rate=first.learning_rate) != first for s in settings):
+        raise ValueError("networks trained together may differ in alpha and learning_rate only")
+    start = init_weights([len(rows.features), *first.hidden, 1], first.activation, first.seed)
+    weights = [np.stack([w] * len(settings)) for w in start]
+    moments, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    step, live = 0, list(range(len(settings)))
+    best = [(-np.inf, start)] * len(settings)
+    stalled, history = [0] * len(settings), [[] for _ in settings]
+    for epoch in range(first.max_epochs):
+        alpha, rate = (np.array([getattr(settings[i], name) for i in live]) for name in ("alpha", "learning_rate"))
+        run = _epoch_fn(weights, moments, second, step, rows, (first.activation, alpha, rate, first.batch_size, first.seed), epoch)
+        numbers, step = _merge(rows.data.mapInPandas(run, _ROUND_SCHEMA), rows.partitions, first.driver_merge_partitions)
+        numbers = numbers.reshape(len(live), -1)
+        going = []
+        for place, i in enumerate(live):
+            _, val_n, sse, s1, s2 = numbers[place, :_N_TOTALS]
             sst = s2 - s1 * s1 / val_n if val_n else 0.0
-            score = 1.0 - sse / sst if sst > 0 else -sse
-            history.append({"epoch": epoch, "val_r2": score})
+            score = float(1.0 - sse / sst if sst > 0 else -sse)
+            history[i].append({"epoch": epoch, "val_r2": score})
             # The score measured this epoch belongs to the weights the epoch started from.
-            if score > best_score + self.tol:
-                best_score, best_weights, stall = score, [w.copy() for w in weights], 0
-            else:
-                stall += 1
-                if score > best_score:
-                    best_score, best_weights = score, [w.copy() for w in weights]
-            if stall >= self.patience:
-                break
-            if total == 0:
-                break
-            avg = totals[_N_TOTALS:] / total
-            n_params = sum(w.size for w in weights)
-            weights = _unflatten(avg[:n_params], weights)
-            moments = _unflatten(avg[n_params:2 * n_params], weights)
-            second = _unflatten(avg[2 * n_params:], weights)
-            step = new_step
-        data.unpersist()
-        return NetworkModel(list(features), list(self.hidden), self.activation, best_weights, y_mean, y_scale, history)
-
-
-def _epoch_fn(weights, moments, second, step, features, y_mean, y_scale, settings, epoch):
+            stalled[i] = 0 if score > best[i][0] + first.tol else stalled[i] + 1
+            if score > best[i][0]:
+                best[i] = score, [w[place].copy() for w in weights]
+            if stalled[i] < first.patience:
+                going.append(place)
+        if not going:
+            break
+        live = [live[place] for place in going]
+        state = numbers[going, _N_TOTALS:] / numbers[going, :1]
+        weights, moments, second = (_unflatten(part, weights) for part in np.split(state, 3, axis=1))
+    return [NetworkModel(rows.features, list(s.hidden), s.activation, found, rows.y_mean, rows.y_scale, log)
+            for s, (_, found), log in zip(settings, best, history)]
+
+
+def _epoch_fn(weights, moments, second, step, rows: PackedRows, settings, epoch):
     """The per-partition work of one epoch: score the incoming weights on validation rows, then train."""
-    activation, alpha, lr, batch_size, seed = settings
+    activation, alpha, rate, batch_size, seed = settings
+    width, y_mean, y_scale = len(rows.features), rows.y_mean, rows.y_scale
 
     def run(batches):
         chunks = [rec for pdf in batches for rec in pdf.itertuples(index=False)]
         if chunks:
-            yield from _one_partition(chunks)
+            yield one_partition(chunks)
 
-    def _one_partition(chunks):
-        width = len(features)
+    def one_partition(chunks):
         x = np.concatenate([np.frombuffer(c.x, dtype=np.float64).reshape(int(c.n), width) for c in chunks])
         y = (np.concatenate([np.frombuffer(c.y, dtype=np.float64) for c in chunks]) - y_mean) / y_scale
         val = np.concatenate([np.frombuffer(c.val, dtype=bool) for c in chunks])
-        xv, yv = x[val], y[val]
-        sse = float(np.sum((forward(weights, xv, activation) - yv) ** 2)) if len(yv) else 0.0
+        xv, yv, xt, yt = x[val], y[val], x[~val], y[~val]
+        totals = [[len(yt), len(yv), np.sum((forward([w[i] for w in weights], xv, activation) - yv) ** 2), yv.sum(), (yv ** 2).sum()]
+                  for i in range(len(alpha))]
         pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        rng = np.random.default_rng([seed, epoch, pid])
-        w = [a.copy() for a in weights]
-        m = [a.copy() for a in moments]
-        v = [a.copy() for a in second]
-        xt, yt = x[~val], y[~val]
-        new_step = step
+        state, new_step = (list(weights), list(moments), list(second)), -1
         if len(yt):
-            w, m, v, new_step = local_epoch(w, m, v, step, xt, yt, activation, alpha, lr, batch_size, rng)
-        # Totals first, then the state weighted by the partition's training rows; a partition
-        # without training rows contributes nothing to the state or the step.
-        state = np.concatenate([_flatten(w), _flatten(m), _flatten(v)]) * len(yt)
-        totals = [float(len(yt)), float(len(yv)), sse, float(yv.sum()), float((yv ** 2).sum())]
-        yield pd.DataFrame({"part": [pid], "values": [totals + state.tolist()],
-                            "step": [new_step if len(yt) else -1]})
+            # Steps are taken in single precision, which halves their time; scores and averages stay double.
+            single = [[a.astype(np.float32) for a in part] for part in state]
+            *state, new_step = local_epoch(*single, step, xt.astype(np.float32), yt.astype(np.float32), activation, alpha, rate,
+                                           batch_size, np.random.default_rng([seed, epoch, pid]))
+        # A partition without training rows contributes nothing to the state or the step.
+        numbers = np.concatenate([np.array(totals, dtype=float), *[_flatten(part).astype(float) * len(yt) for part in state]], axis=1)
+        return pd.DataFrame({"part": [pid], "numbers": [numbers.tobytes()], "step": [new_step]})
 
     return run

@@ -10,21 +10,23 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
-from panelcast.functions.metrics import abs_pct_error
+from panelcast.functions.metrics import abs_pct_error, nonzero_pct_error
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
 from panelcast.models.network import NetworkRegressor
 from panelcast.models.scaling import StandardScale
 from panelcast.operators.ordering import with_ordinal
+from panelcast.operators.stats import ENCODING_COLUMN
 from panelcast.plans.context import Panel
 from panelcast.plans.evaluation import write_forecast_csv
 from panelcast.plans.features import FORECAST_INPUTS, history_matrix, time_feature_table_for
 from panelcast.session import new_run_dir, publish, published, shared_dir
-from panelcast.sources.tables import table_path
+from panelcast.sources.tables import read_table, table_path
 
 FORECAST_TABLES = ["sales_history", "sales_horizon", "holiday_rules"]
 
@@ -135,6 +137,46 @@ def forecast_drift_by_year(spark: SparkSession, tables_dir: str, last_history_ye
                                           F.col("mean_forecast") / F.col("last_year_mean")))
 
 
+def horizon_leaderboard_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the horizon forecast against the sales reported later, per leaderboard.
+
+    ``n_actuals`` counts known sales, ``n_scored`` those that are not 0; ``mape`` is the mean of |y - p| / |y|
+    over the scored rows and ``bias`` the forecast total over the actual total, minus 1.
+    """
+    actuals = read_table(spark, tables_dir, "horizon_actuals").select("id", "board", F.col("num_sold").alias("actual"))
+    joined = actuals.where(F.col("actual").isNotNull() & ~F.isnan("actual")).join(horizon_forecast(spark, tables_dir), "id")
+    error = nonzero_pct_error("actual", "num_sold")
+    return joined.groupBy("board").agg(
+        F.count("actual").alias("n_actuals"), F.count(error).alias("n_scored"), F.avg(error).alias("mape"),
+        F.try_divide(F.sum("num_sold") - F.sum("actual"), F.sum("actual")).alias("bias"))
+
+
+def similar_series_levels(history: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Sales level of each horizon series that has no known label of its own, taken from similar series.
+
+    ``target_mean_enc`` is the mean of known labels of the same country and product, else of the same
+    product anywhere, else of all history; ``level`` says which.
+    """
+    known = history.groupBy(*KEYS).agg(F.sum("num_sold").alias("_s"), F.count("num_sold").alias("_n")).where("_n > 0")
+    near = known.groupBy("country", "product").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+    wide = near.groupBy("product").agg((F.sum("_s") / F.sum("_n")).alias("_product"))
+    everything = F.lit(near.agg(F.try_divide(F.sum("_s"), F.sum("_n"))).first()[0]).cast("double")
+    new = horizon.select(*KEYS).distinct().join(known, KEYS, "left_anti")
+    found = (new.join(near.select("country", "product", (F.col("_s") / F.col("_n")).alias("_pair")), ["country", "product"], "left")
+             .join(wide, "product", "left"))
+    return found.select(*KEYS, F.when(F.col("_pair").isNotNull(), "country_product").when(F.col("_product").isNotNull(), "product")
+                        .otherwise("all").alias("level"), F.coalesce("_pair", "_product", everything).alias(ENCODING_COLUMN))
+
+
+def forecast_cold_start_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast horizon series without known sales of their own at the level of similar series, with the saved model."""
+    model, _ = fitted_forecast_model(spark, tables_dir)
+    panel = Panel.load(spark, tables_dir)
+    levels = similar_series_levels(panel.history, panel.horizon)
+    rows = panel.horizon.join(levels.select(*KEYS, "level"), KEYS)
+    return replace(model, encoding=levels).forecast(rows).select("id", "level", ENCODING_COLUMN, "num_sold")
+
+
 def standard_scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and scale (population deviation, 1 where it is 0) of the 18 inputs over all history rows."""
     scale = StandardScale.fit(history_matrix(Panel.load(spark, tables_dir)), FORECAST_INPUTS)
@@ -145,14 +187,14 @@ def standard_scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hold-out validation
 
 
-def holdout_predictions(spark: SparkSession, tables_dir: str, fraction: float = 0.25) -> tuple[DataFrame, int, int]:
-    """Validation rows of the chronological split with both predictions of a blend fitted on training rows.
+def fitted_holdout(spark: SparkSession, tables_dir: str, fraction: float = 0.25) -> tuple[str, int, int]:
+    """A blend fitted on the training rows of the chronological split, and its validation rows.
 
-    Encoding and scaling are fitted on training rows only. Saved once per input data.
-    Returns the predictions table, n_train and n_valid.
+    Encoding and scaling are fitted on training rows only. Saved once per input data. Returns the folder,
+    which holds the ``model`` and the validation rows' inputs and ``predictions``, then n_train and n_valid.
     """
     trees, network = TreeSettings(), NetworkRegressor()
-    home = _model_home(spark, tables_dir, "holdout", {"fraction": fraction, **_settings_dict(trees, network)})
+    home = _model_home(spark, tables_dir, "backtest", {"fraction": fraction, **_settings_dict(trees, network)})
     folder = published(spark, home)
     if folder is None:
         panel = Panel.load(spark, tables_dir)
@@ -163,13 +205,19 @@ def holdout_predictions(spark: SparkSession, tables_dir: str, fraction: float =
         valid = ordered.where(F.col("ordinal") >= cut).drop("ordinal")
         model = fit_forecast_model(panel, trees, network, history=train)
         scored = (model.forecast(valid.withColumnRenamed("num_sold", "_label"))
-                  .select("id", "tree_pred", "network_pred", F.col("_label").alias("num_sold")))
-        folder = new_run_dir(spark, "holdout")
+                  .select("id", *FORECAST_INPUTS, "tree_pred", "network_pred", F.col("_label").alias("num_sold")))
+        folder = new_run_dir(spark, "backtest")
         scored.write.parquet(f"{folder}/predictions")
+        model.save(f"{folder}/model")
         spark.createDataFrame([(cut, n - cut)], "n_train bigint, n_valid bigint").coalesce(1).write.parquet(f"{folder}/sizes")
         folder = publish(spark, home, folder)
     sizes = spark.read.parquet(f"{folder}/sizes").first()
-    return spark.read.parquet(f"{folder}/predictions"), sizes["n_train"], sizes["n_valid"]
+    return folder, sizes["n_train"], sizes["n_valid"]
+
+
+def holdout_blend() -> F.Column:
+    """The blend that is validated; it is not floored at 0."""
+    return 0.85 * F.col("tree_pred") + 0.15 * F.col("network_pred")
 
 
 def blended_mape(preds: DataFrame, network_weight: float) -> F.Column:
@@ -179,13 +227,45 @@ def blended_mape(preds: DataFrame, network_weight: float) -> F.Column:
 
 
 def holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MAPE of 0.85 trees + 0.15 network on the last quarter of history rows, fitted on the rest."""
-    preds, n_train, n_valid = holdout_predictions(spark, tables_dir)
-    blend = 0.85 * F.col("tree_pred") + 0.15 * F.col("network_pred")
-    return preds.agg(F.count(abs_pct_error(F.col("num_sold"), blend)).alias("n_scored"),
-                     blended_mape(preds, 0.15).alias("mape")).select(
+    """Error of 0.85 trees + 0.15 network on the last quarter of history rows, fitted on the rest.
+
+    A label of 0 adds a huge term to ``mape``; ``mape_nonzero`` leaves such rows out.
+    """
+    folder, n_train, n_valid = fitted_holdout(spark, tables_dir)
+    error, nonzero = abs_pct_error(F.col("num_sold"), holdout_blend()), nonzero_pct_error("num_sold", holdout_blend())
+    return spark.read.parquet(f"{folder}/predictions").agg(
         F.lit(n_train).cast("bigint").alias("n_train"), F.lit(n_valid).cast("bigint").alias("n_valid"),
-        "n_scored", "mape")
+        F.count(error).alias("n_scored"), F.avg(error).alias("mape"),
+        F.count(nonzero).alias("n_nonzero"), F.avg(nonzero).alias("mape_nonzero"))
+
+
+def with_permuted_inputs(rows: DataFrame, inputs: list[str], seed: int = 0) -> DataFrame:
+    """One copy of ``rows`` per input, named in ``feature``, in which that input has another row's value.
+
+    Rows (with a unique ``id``) are put in a random order and each takes the value of the next one, the last
+    that of the first: every value is used once. One order serves all inputs, so rows are shuffled once.
+    """
+    ordered = with_ordinal(rows.withColumn("_random", F.xxhash64("id", F.lit(seed))), ["_random", "id"])
+    n = ordered.count()
+    givers = ordered.select(F.pmod(F.col("ordinal") - 1, F.lit(n)).alias("ordinal"), F.struct(*inputs).alias("_given"))
+    copies = ordered.join(givers, "ordinal").withColumn("feature", F.explode(F.array(*[F.lit(c) for c in inputs])))
+    swapped = {c: F.when(F.col("feature") == c, F.col(f"_given.{c}")).otherwise(F.col(c)) for c in inputs}
+    return copies.withColumns(swapped).drop("ordinal", "_random", "_given")
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the hold-out error grows when one input is dealt out anew among the scored rows."""
+    folder, _, _ = fitted_holdout(spark, tables_dir)
+    scored = spark.read.parquet(f"{folder}/predictions").where("num_sold != 0").withColumnRenamed("num_sold", "actual")
+    base = scored.agg(F.avg(nonzero_pct_error("actual", holdout_blend()))).first()[0]
+    permuted = with_permuted_inputs(scored.drop("tree_pred", "network_pred"), FORECAST_INPUTS)
+    # Scoring costs far more than reading, so the rows keep as many partitions as a shuffle has.
+    spread = permuted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id", "feature")
+    predicted = ForecastModel.load(spark, f"{folder}/model").predict_inputs(spread)
+    return (predicted.groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.lit(base).cast("double").alias("base_mape"),
+                 F.avg(nonzero_pct_error("actual", holdout_blend())).alias("permuted_mape"))
+            .withColumn("importance", F.col("permuted_mape") - F.col("base_mape")))
 
 
 BLEND_WEIGHTS = [0.15, 0.20, 0.25]
@@ -194,7 +274,8 @@ BLEND_WEIGHTS = [0.15, 0.20, 0.25]
 
 def blend_weight_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out MAPE for each network share of the blend; the best (ties: smaller share) is marked."""
-    preds, _, _ = holdout_predictions(spark, tables_dir)
+    folder, _, _ = fitted_holdout(spark, tables_dir)
+    preds = spark.read.parquet(f"{folder}/predictions")
     row = preds.agg(*[blended_mape(preds, w).alias(f"w{i}") for i, w in enumerate(BLEND_WEIGHTS)]).first()
     scores = [(w, row[f"w{i}"]) for i, w in enumerate(BLEND_WEIGHTS)]
     valid = [(m, w) for w, m in scores if m is not None]

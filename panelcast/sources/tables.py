@@ -39,6 +39,12 @@ HOLIDAY_RULES_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+HORIZON_ACTUALS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("num_sold", T.DoubleType()),
+    T.StructField("board", T.StringType()),
+])
+
 REQUEST_LOG_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampNTZType()),
@@ -48,6 +54,7 @@ REQUEST_LOG_SCHEMA = T.StructType([
 SCHEMAS = {
     "sales_history": SALES_HISTORY_SCHEMA,
     "sales_horizon": SALES_HORIZON_SCHEMA,
+    "horizon_actuals": HORIZON_ACTUALS_SCHEMA,
     "holiday_rules": HOLIDAY_RULES_SCHEMA,
     "request_log": REQUEST_LOG_SCHEMA,
 }

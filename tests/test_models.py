@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.cell_trees import CellTrees, boost
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
-from panelcast.models.network import NetworkRegressor, forward, init_weights, loss_and_grads, predict_rows
+from panelcast.models.network import NetworkRegressor, fit_networks, forward, init_weights, loss_and_grads, predict_rows
 from panelcast.models.scaling import StandardScale
 from panelcast.plans.context import Panel
 from panelcast.plans.requests import score_request_table
@@ -95,6 +95,20 @@ def test_executor_merge_equals_driver_merge(spark, sf001):
     assert on_driver.history == on_executors.history
 
 
+def test_networks_trained_together_equal_networks_trained_alone(spark, sf001):
+    rows = Panel.load(spark, sf001).history.select("id", (F.dayofyear("date") / 365.0).alias("x"),
+                                                   F.coalesce("num_sold", F.lit(0.0)).alias("y"))
+    settings = [NetworkRegressor(hidden=(4, 3), max_epochs=6, patience=2, alpha=alpha, learning_rate=rate)
+                for alpha, rate in [(0.01, 0.001), (1.0, 0.5), (0.1, 0.01)]]
+    together = fit_networks(settings, settings[0].pack(rows, ["x"], "y", key="id"))
+    for setting, model in zip(settings, together):
+        alone = setting.fit(rows, ["x"], "y", key="id")
+        assert len(alone.history) == len(model.history)
+        assert all(np.allclose(u, v) for u, v in zip(alone.weights, model.weights))
+    with pytest.raises(ValueError):
+        fit_networks([settings[0], NetworkRegressor(hidden=(5,))], settings[0].pack(rows, ["x"], "y", key="id"))
+
+
 def test_trees_on_sums_equal_trees_on_rows():
     rng = np.random.default_rng(4)
     day, own = rng.integers(0, 40, 3000), rng.integers(0, [2, 6], (3000, 2))
