@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.repeats import WordUnits, grouped_rows
 from panelcast.llm.rolling import StretchHasher
 
-DIMENSIONS, OVERSAMPLING, POWER_ROUNDS = 128, 16, 2
-BLOCK_ITEMS = 1_000
+BLOCK_ITEMS = 256
 """Items are searched for in blocks of so many, which bounds what is sent to the executors."""
+DIMENSIONS, OVERSAMPLING, POWER_ROUNDS = BLOCK_ITEMS, 16, 2
+"""With a dimension for each item of a block, none is lost, also where items have hardly a word in common."""
 STEP_WORDS, PASSAGE_STEPS = 16, 3
 """Passages of 48 words begin every 16 words."""
 MIN_COSINE, MIN_IN_ORDER, MIN_ANSWER = 0.3, 0.7, 0.6
