@@ -51,24 +51,16 @@ def words_of(text: str | None) -> list[bytes]:
     return PlainWords.REWRITE[np.frombuffer((text or "").encode(), np.uint8)].tobytes().split()
 
 
-def in_order(item: list[bytes], passage: list[bytes]) -> set[int]:
-    """Places of ``item`` whose words make a longest common subsequence with ``passage``."""
-    rows = [[0] * (len(item) + 1)]
+def in_order(item: list[bytes], passage: list[bytes]) -> int:
+    """Length of the longest common subsequence, with a bit of an integer for each word of ``item``."""
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(item):
+        places[word] = places.get(word, 0) | 1 << i
+    whole = open_places = (1 << len(item)) - 1
     for word in passage:
-        last, row = rows[-1], [0]
-        for i, other in enumerate(item):
-            row.append(last[i] + 1 if word == other else max(last[i + 1], row[i]))
-        rows.append(row)
-    found, i, j = set(), len(item), len(passage)
-    while i and j:
-        if item[i - 1] == passage[j - 1]:
-            i, j = i - 1, j - 1
-            found.add(i)
-        elif rows[j - 1][i] >= rows[j][i - 1]:
-            j -= 1
-        else:
-            i -= 1
-    return found
+        hit = open_places & places.get(word, 0)
+        open_places = (open_places + hit | open_places - hit) & whole
+    return len(item) - open_places.bit_count()
 
 
 @dataclass
@@ -130,17 +122,19 @@ class LatentItems:
         """(text, item) to (cosine, share of the item's words in order, share of its answer) of each leak."""
         units, candidates = self.candidates(data, bounds)
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for text, begin, end, item, cosine in candidates:
+        # The closest passage comes first; once an item is found in a text, its other passages need no check.
+        for text, begin, end, item, cosine in sorted(candidates, key=lambda c: -c[4]):
+            if (text, item) in found:
+                continue
             words, answer = self.words[item], self.answers[item]
             begin, end = max(begin - len(words), units.bounds[text]), min(end + len(words), units.bounds[text + 1])
             passage = units.span(begin, end)[0].tobytes().split()
             if sum((Counter(words) & Counter(passage)).values()) < MIN_IN_ORDER * len(words):
                 continue
-            matched = in_order(words, passage)
             held = set(passage)
-            order, answered = len(matched) / len(words), sum(w in held for w in answer) / len(answer)
+            order, answered = in_order(words, passage) / len(words), sum(w in held for w in answer) / len(answer)
             if order >= MIN_IN_ORDER and answered >= MIN_ANSWER:
-                found[text, item] = max(found.get((text, item), (0.0, 0.0, 0.0)), (cosine, order, answered))
+                found[text, item] = cosine, order, answered
         return found
 
 

@@ -45,6 +45,23 @@ def test_answer_must_be_there(spark):
     assert [r.doc_id for r in found] == [2]
 
 
+def test_items_without_common_words_are_all_found(spark):
+    rng = random.Random(5)
+    items = [(i, " ".join(f"q{i}x{rng.randrange(10**6)}" for _ in range(18))) for i in range(300)]
+    docs = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(60)) + f" {text} " + " ".join(f"w{rng.randrange(3000)}" for _ in range(60)))
+            for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(300)]
+
+
 def test_longest_common_subsequence():
-    assert len(in_order(list("abcbdab"), list("bdcaba"))) == 4
-    assert in_order([], ["a"]) == set()
+    assert in_order(list("abcbdab"), list("bdcaba")) == 4
+    assert in_order([], ["a"]) == in_order(["a"], []) == 0
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = ([rng.choice("abcd") for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                rows[i + 1][j + 1] = rows[i][j] + 1 if x == y else max(rows[i][j + 1], rows[i + 1][j])
+        assert in_order(a, b) == rows[-1][-1]
