@@ -8,9 +8,10 @@ per-partition counts (one number per partition) reach the driver.
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
@@ -21,6 +22,18 @@ PANEL_ORDER = ["date", *KEYS]
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its partition in the low 33 bits
 
 
+def _with_partition_offsets(df: DataFrame, amount: Column) -> DataFrame:
+    """Add ``_offset``: the sum of ``amount`` over all partitions before the row's ``_part``.
+
+    The sums, one for each partition, are joined back as a table, which is broadcast: it has as many rows
+    as ``df`` has partitions.
+    """
+    sums = sorted(df.groupBy("_part").agg(F.sum(amount)).collect())
+    ends = itertools.accumulate(n for _, n in sums)
+    offsets = [(part, end - n) for (part, n), end in zip(sums, ends)]
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(offsets, "_part int, _offset long")), "_part")
+
+
 def with_ordinal(df: DataFrame, order: list[str] = PANEL_ORDER, name: str = "ordinal",
                  partitions: int | None = None) -> DataFrame:
     """Add a 0-based ordinal in ``order``.
@@ -38,14 +51,17 @@ def with_ordinal(df: DataFrame, order: list[str] = PANEL_ORDER, name: str = "ord
                   .withColumn("_pos", F.monotonically_increasing_id()
                               - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)))
     positioned = positioned.checkpoint(eager=True)
-    # One count per partition; their running sums become a literal array indexed by partition id.
-    counts = dict(positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, total = [], 0
-    for part in range(n_parts):
-        offsets.append(total)
-        total += counts.get(part, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
-    return positioned.withColumn(name, offset + F.col("_pos")).drop("_part", "_pos")
+    return (_with_partition_offsets(positioned, F.lit(1))
+            .withColumn(name, F.col("_offset") + F.col("_pos")).drop("_part", "_pos", "_offset"))
+
+
+def with_running_total(df: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows before a row in ``order``, which must be a total order."""
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    inside = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order)) - F.col(amount)
+    return (_with_partition_offsets(ranged.withColumn("_inside", inside), F.col(amount))
+            .withColumn(name, F.col("_offset") + F.col("_inside")).drop("_part", "_inside", "_offset"))
 
 
 def holdout_cut(n: int, fraction: float = 0.25) -> int:

@@ -7,8 +7,6 @@ data load it instead of refitting, as a scoring service would.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import math
 from dataclasses import replace
 
@@ -26,25 +24,11 @@ from panelcast.plans.context import Panel
 from panelcast.plans.evaluation import write_forecast_csv
 from panelcast.plans.features import FORECAST_INPUTS, history_matrix, time_feature_table_for
 from panelcast.session import new_run_dir, publish, published, shared_dir
-from panelcast.sources.tables import read_table, table_path
+from panelcast.sources.tables import data_fingerprint, read_table
 
 FORECAST_TABLES = ["sales_history", "sales_horizon", "holiday_rules"]
 
 
-def data_fingerprint(spark: SparkSession, tables_dir: str, tables: list[str], extra: dict) -> str:
-    """Hash of the input files' paths, sizes and modification times plus job settings."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
-            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    parts.append(json.dumps(extra, sort_keys=True))
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def _model_home(spark: SparkSession, tables_dir: str, kind: str, settings: dict) -> str:
     key = data_fingerprint(spark, tables_dir, FORECAST_TABLES, {"kind": kind, **settings})
     return f"{shared_dir(spark)}/panelcast-models/{kind}-{key}"

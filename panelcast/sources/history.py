@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
-from panelcast.session import new_run_dir
-from panelcast.sources.tables import read_table
+from panelcast.session import new_run_dir, publish, published, shared_dir
+from panelcast.sources.tables import SALES_HISTORY_SCHEMA, data_fingerprint, read_table
 
 HISTORY_COLUMNS = ["id", "date", "country", "store", "product", "num_sold"]
 
@@ -55,8 +55,18 @@ def quarantined_history(raw: DataFrame) -> DataFrame:
 
 
 def load_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read ``sales_history`` and return clean history."""
-    return clean_history(read_table(spark, tables_dir, "sales_history"))
+    """Clean history of ``sales_history``, written once for each state of its files and then shared by all jobs.
+
+    De-duplicating shuffles the whole export; a job that reads history several times, and every later
+    job, scans the written table instead, with its filters and columns pushed into the scan.
+    """
+    home = f"{shared_dir(spark)}/panelcast-clean-history-{data_fingerprint(spark, tables_dir, ['sales_history'], {})}"
+    folder = published(spark, home)
+    if folder is None:
+        folder = new_run_dir(spark, "clean-history")
+        clean_history(read_table(spark, tables_dir, "sales_history")).write.parquet(folder)
+        folder = publish(spark, home, folder)
+    return spark.read.schema(SALES_HISTORY_SCHEMA).parquet(folder)
 
 
 def load_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:

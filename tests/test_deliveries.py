@@ -1,12 +1,15 @@
-"""Table layouts a stream must read, publishing of finished results, and incomplete holiday rules."""
+"""Table layouts a stream must read, clean history of a growing export, publishing of finished results, and incomplete holiday rules."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from panelcast.operators.holidays import audit_holiday_rules
 from panelcast.session import new_run_dir, publish, published
-from panelcast.sources.tables import read_table, stream_table
+from panelcast.sources.history import load_clean_history
+from panelcast.sources.tables import SALES_HISTORY_SCHEMA, read_table, stream_table
 
 
 def test_stream_reads_folders_of_part_files(spark, sf001):
@@ -33,3 +36,14 @@ def test_rules_with_missing_parts_are_incomplete(spark, sf001):
         {"month": F.lit(None).cast(rules.schema["month"].dataType), "day": F.lit(None).cast(rules.schema["day"].dataType)})
     audited = audit_holiday_rules(broken, rules.select("country").distinct()).collect()
     assert audited and all(r["issue"] == "incomplete" and not r["expands"] for r in audited)
+
+
+def test_clean_history_is_written_once_for_each_state_of_the_export(spark, tmp_path):
+    rows = [(1, dt.date(2020, 1, 1), "A", "S", "P", 2.0)] * 2 + [(2, dt.date(2020, 1, 2), "A", "S", None, 3.0)]
+    export = spark.createDataFrame(rows, SALES_HISTORY_SCHEMA)
+    export.write.parquet(f"{tmp_path}/sales_history.parquet")
+    first, again = (load_clean_history(spark, str(tmp_path)) for _ in range(2))
+    assert [tuple(r) for r in first.collect()] == rows[:1] and first.inputFiles() == again.inputFiles()
+    late = spark.createDataFrame([(3, dt.date(2020, 1, 3), "A", "S", "P", None)], SALES_HISTORY_SCHEMA)
+    late.write.mode("append").parquet(f"{tmp_path}/sales_history.parquet")
+    assert sorted(r.id for r in load_clean_history(spark, str(tmp_path)).collect()) == [1, 3]

@@ -95,3 +95,16 @@ def test_ranked_percentiles_equal_buffered_percentiles(spark, sf001, odd):
             buffered = rows(exact_percentiles(hist, group, "num_sold", ps))
             ranked = rows(exact_percentiles(hist, group, "num_sold", ps, max_distinct=0))
             assert ranked == buffered and buffered
+
+
+def test_ranked_percentiles_of_a_dominant_value(spark):
+    from panelcast.operators.percentiles import exact_percentiles
+
+    values = [7.0] * 900 + [float(i) for i in range(60)] + [None] * 5
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), ("b", 2.0), ("c", None)], "g string, v double")
+    ps = [0.0, 0.03, 0.5, 0.97, 1.0]
+    got = {r["g"]: (r["n_known"], r["_q"]) for r in exact_percentiles(rows, ["g"], "v", ps, max_distinct=1).collect()}
+    known = [v for v in values if v is not None]
+    np.testing.assert_allclose(got["a"][1], np.quantile(known, ps), rtol=1e-12)
+    np.testing.assert_allclose(got["b"][1], np.quantile([1.0, 2.0], ps), rtol=1e-12)
+    assert (got["a"][0], got["b"][0], got["c"][0]) == (960, 2, 0)
