@@ -3,7 +3,8 @@
 Benchmark items become TF-IDF vectors, with document frequencies counted over the whole corpus. A
 randomised singular value decomposition, whose products are summed over partitions, gives a space of few
 dimensions for them. Every document is read as overlapping passages that are folded into this space;
-passages close to an item are candidates. A candidate counts as a leak if the item's words follow one
+passages that hold enough of an item's own weight are candidates, however common its words have become by
+leaking. A candidate counts as a leak if the item's words follow one
 another in the passage for the most part (longest common subsequence) and the item's answer, or else its
 rarest words, are there too.
 """
@@ -28,7 +29,7 @@ DIMENSIONS, OVERSAMPLING, POWER_ROUNDS = BLOCK_ITEMS, 16, 2
 """With a dimension for each item of a block, none is lost, also where items have hardly a word in common."""
 STEP_WORDS, PASSAGE_STEPS = 16, 3
 """Passages of 48 words begin every 16 words."""
-MIN_COSINE, MIN_IN_ORDER, MIN_ANSWER = 0.3, 0.7, 0.6
+MIN_SHARE, MIN_IN_ORDER, MIN_ANSWER = 0.3, 0.7, 0.6
 ANSWER_WORDS = 5
 """An item without an answer is held to its so many rarest words."""
 
@@ -78,9 +79,12 @@ class LatentItems:
     basis: np.ndarray
     """What one occurrence of each word adds to a passage's place in latent space."""
     places: np.ndarray
+    """The direction of each item in latent space."""
+    least: np.ndarray
+    """How far a passage must reach in an item's direction to be a candidate."""
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray):
-        """(text, first word, end word, item, cosine) for passages of the texts that are close to an item."""
+        """(text, first word, end word, item, cosine) for passages of the texts that hold much of an item."""
         units, hashes = hashed_words(data, bounds)
         if not len(hashes):
             return units, []
@@ -113,10 +117,11 @@ class LatentItems:
             inside = np.flatnonzero(np.arange(len(begin)) + ahead < ends)
             sums[inside] += folded[inside + ahead]
             norms[inside] += square[inside + ahead]
-        cosines = (sums @ self.places.T) / np.sqrt(norms)[:, None]
-        step, item = np.nonzero(cosines >= MIN_COSINE)
+        reached = sums @ self.places.T
+        step, item = np.nonzero(reached >= self.least)
+        cosines = reached[step, item] / np.sqrt(norms[step])
         last = np.minimum(begin[step] + PASSAGE_STEPS * STEP_WORDS, units.bounds[text[step] + 1])
-        return units, list(zip(text[step].tolist(), begin[step].tolist(), last.tolist(), item.tolist(), cosines[step, item].tolist()))
+        return units, list(zip(text[step].tolist(), begin[step].tolist(), last.tolist(), item.tolist(), cosines.tolist()))
 
     def leaks(self, data: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, float, float]]:
         """(text, item) to (cosine, share of the item's words in order, share of its answer) of each leak."""
@@ -187,6 +192,12 @@ def _latent_basis(rows: DataFrame, words: int, dimensions: int) -> np.ndarray:
     return basis @ turn[:, lead[values[lead] > 1e-9 * values.max()]]
 
 
+def _passages_over(words: int) -> int:
+    """How many passages, one after another, hold a stretch of so many words wherever it begins."""
+    steps = (words + STEP_WORDS - 2) // STEP_WORDS + 1
+    return -(-steps // PASSAGE_STEPS)
+
+
 def latent_items(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> LatentItems | None:
     """Fit the latent space of a block of (id, text, answer); None if no item has a word."""
     items = [(i, words, words_of(answer)) for i, text, answer in items if (words := words_of(text))]
@@ -200,16 +211,20 @@ def latent_items(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> L
     total, times = _document_frequencies(docs, hashes[order])
     idf = np.log((total + 1) / (times + 1)) + 1e-3
     vectors = [{place[w]: n * idf[place[w]] for w, n in Counter(words).items()} for _, words, _ in items]
+    norms = [math.sqrt(sum(x * x for x in v.values())) for v in vectors]
     spark = docs.sparkSession
-    rows = spark.createDataFrame([(list(v), [float(x) for x in v.values()]) for v in vectors], "places array<long>, weights array<double>")
+    # Vectors of length 1 keep an item in the space also when all its words are common.
+    rows = spark.createDataFrame([(list(v), [float(x / norm) for x in v.values()]) for v, norm in zip(vectors, norms)], "places array<long>, weights array<double>")
     basis = _latent_basis(rows, len(vocabulary), DIMENSIONS)
     places = np.array([np.array(list(v.values())) @ basis[list(v)] for v in vectors])
-    places /= np.array([[math.sqrt(sum(x * x for x in v.values()))] for v in vectors])
+    places /= np.array(norms)[:, None]
+    # One of the passages over a verbatim copy holds at least an equal part of the item's weight.
+    least = np.array([MIN_SHARE * norm / _passages_over(len(words)) for norm, (_, words, _) in zip(norms, items)])
     rarest = [answer or sorted(set(words), key=lambda w: (-idf[place[w]], w))[:ANSWER_WORDS] for _, words, answer in items]
     telling = np.zeros(len(vocabulary), bool)
     telling[[place[word] for answer in rarest for word in answer]] = True
     return LatentItems([i for i, *_ in items], [words for _, words, _ in items], rarest, hashes[order], idf,
-                       float(np.median(idf)), telling, (basis * idf[:, None]).astype(np.float32), places.astype(np.float32))
+                       float(np.median(idf)), telling, (basis * idf[:, None]).astype(np.float32), places.astype(np.float32), least.astype(np.float32))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

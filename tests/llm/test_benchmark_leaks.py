@@ -54,6 +54,17 @@ def test_items_without_common_words_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(300)]
 
 
+def test_item_in_a_third_of_the_documents_is_found_in_each(spark):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"q{i}x{j}" for j in range(18))) for i in range(20)]
+    docs = []
+    for i in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        docs.append((i, " ".join(words[:60] + ([items[0][1]] if i % 3 == 0 else []) + words[60:])))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, 0) for i in range(0, 300, 3)]
+
+
 def test_longest_common_subsequence():
     assert in_order(list("abcbdab"), list("bdcaba")) == 4
     assert in_order([], ["a"]) == in_order(["a"], []) == 0
