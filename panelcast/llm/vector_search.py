@@ -90,10 +90,10 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, neighbours: int = 5)
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "vectors")
     plain = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
-    usable = vectors.select(*plain).where(_usable("embedding") & F.col("vec_id").isNotNull())
+    usable = vectors.select(*plain).where(_usable("embedding") & F.col("vec_id").isNotNull()).distinct()
     # Of equal vectors only the first few ids can ever be among the nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    ranked = usable.withColumn("copy", F.rank().over(copies)).where(F.col("copy") <= neighbours + 1).distinct()
+    ranked = usable.withColumn("copy", F.rank().over(copies)).where(F.col("copy") <= neighbours + 1)
     ranked.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     distinct = members.where("copy = 1").select(F.col("vec_id").alias("class"), "embedding")

@@ -33,6 +33,13 @@ def test_small_table_is_exact(spark):
     assert nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_do_not_crowd_out_equal_vectors(spark):
+    rows = [(1, [1.0, 2.0])] * 6 + [(2, [1.0, 2.0]), (3, [2.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame.where("vec_id = 1"), frame).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(1, 1, 2), (1, 2, 3)]
+
+
 def test_recall_on_generated_vectors(spark, data_root):
     folder = f"{data_root}/sf0.1"
     table = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
