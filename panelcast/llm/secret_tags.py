@@ -34,6 +34,10 @@ ALPHABET = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345
 KEY_WORDS = frozenset("""access api apikey auth authorization aws bearer client credential credentials key login passphrase passwd
 password private pwd secret signature token""".split())
 _DIGITS = re.compile(r"[0-9]+")
+_OPENER = re.compile(rf"[:=]+>?|(?<![^\W\d_])(?:{'|'.join(sorted(KEY_WORDS, key=len, reverse=True))})(?![^\W\d_])", re.I)
+_VALUE = re.compile(r"[^\s\"'`]+")
+NEAR_TOKENS, NEAR_CHARS = 3, 4
+"""So many tokens after a key word or an assignment sign may be a secret, with so few characters between them."""
 _BEFORE = re.compile(r"([^\W\d_]+)[\W_]*\Z")
 
 
@@ -48,28 +52,62 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
+def announced_tokens(text: str) -> list[tuple[int, int]]:
+    """The tokens that follow a key word or an assignment sign, whatever they are made of.
+
+    They end at white space or a quote, without the punctuation that closes a clause.
+    """
+    tokens: list[tuple[int, int]] = []
+    end = 0
+    for opener in _OPENER.finditer(text):
+        if opener.start() < end:
+            continue
+        at, signed = opener.end(), opener[0][0] in ":="
+        for _ in range(NEAR_TOKENS):
+            value = _VALUE.search(text, at, at + NEAR_CHARS + 1)
+            if not value:
+                break
+            value = _VALUE.match(text, value.start())
+            # What announces the next value is none itself; a value right after a sign may hold signs.
+            if not signed and _OPENER.search(value[0]):
+                break
+            if size := len(value[0].rstrip(".,;:)]}>")):
+                tokens.append((value.start(), value.start() + size))
+            at = end = value.end()
+            signed = False
+    return tokens
+
+
 def token_chains(text: str) -> list[list[tuple[int, int]]]:
     """Tokens that may be (part of) a secret, as chains of neighbours.
 
-    A token is a whole run of letters, digits and ``+/=_-`` with a digit in it and eight characters or
-    more. All else is outside a secret for certain, so chains can be decoded one by one.
+    These are all tokens near a key word or an assignment sign and, anywhere else, whole runs of letters,
+    digits and ``+/=_-`` with a digit in them and eight characters or more.
     """
-    chains: list[list[tuple[int, int]]] = []
-    end = 0
+    tokens = announced_tokens(text)
+    announced, following, end = len(tokens), 0, 0
     for digits in _DIGITS.finditer(text):
         if digits.start() < end:
             continue
-        start, last = digits.start(), end
+        while following < announced and tokens[following][1] <= digits.start():
+            following += 1
+        if following < announced and tokens[following][0] <= digits.start():
+            end = tokens[following][1]
+            continue
+        start, last = digits.start(), max(end, tokens[following - 1][1] if following else 0)
         while start > last and text[start - 1] in ALPHABET:
             start -= 1
-        end = digits.end()
-        while end < len(text) and text[end] in ALPHABET:
+        end, limit = digits.end(), tokens[following][0] if following < announced else len(text)
+        while end < limit and text[end] in ALPHABET:
             end += 1
         if end - start >= MIN_TOKEN:
-            if chains and start - chains[-1][-1][1] <= 1:
-                chains[-1].append((start, end))
-            else:
-                chains.append([(start, end)])
+            tokens.append((start, end))
+    chains: list[list[tuple[int, int]]] = []
+    for start, end in sorted(tokens):
+        if chains and start - chains[-1][-1][1] <= 1:
+            chains[-1].append((start, end))
+        else:
+            chains.append([(start, end)])
     return chains
 
 
@@ -86,8 +124,9 @@ def token_features(text: str, chain: list[tuple[int, int]], text_features: list[
         before = _BEFORE.search(text[max(0, start - 40):start])
         gap = text[max(0, start - 3):start]
         key = "key" if before and before[1].lower() in KEY_WORDS else "word"
-        features = ["any", length, f"kinds={kinds}", f"turns={min(turns, 12) // 3}", f"digits={4 * digits // len(token)}",
-                    f"before={key}", f"gap={'=' if '=' in gap or ':' in gap else ' '}{'q' if gap[-1:] in tuple('\"`') + (chr(39),) else ''}",
+        sign = "=" if "=" in gap or ":" in gap else " "
+        features = ["any", length, f"{sign} {key}", f"{length} {sign} {key}", f"kinds={kinds}", f"turns={min(turns, 12) // 3}", f"digits={4 * digits // len(token)}",
+                    f"before={key}", f"gap={sign}{'q' if gap[-1:] in tuple('\"`') + (chr(39),) else ''}",
                     f"after={text[end:end + 1] if text[end:end + 1] in tuple('@.:') else ''}", f"{length} {kinds}",
                     f"{kinds} {min(turns, 12) // 3} {key}"]
         out.append(features + text_features + ([f"place={min(i, 2)}"] if len(chain) > 1 else []))

@@ -9,7 +9,8 @@ import random
 import numpy as np
 import pytest
 
-from panelcast.llm.secret_tags import (ChainTagger, find_secrets, fit_tagger, pattern_spans, secrets_in_documents, token_chains)
+from panelcast.llm.secret_tags import (ChainTagger, find_secrets, fit_tagger, pattern_spans, secrets_in_documents, tagged_spans,
+                                       token_chains)
 
 
 def found(text):
@@ -49,6 +50,20 @@ def test_tagger_adds_unseen_forms_and_leaves_numbers(spark, tagger):
     assert spans == {0: [("tagged", secret)], 1: [], 2: [], 3: []}
 
 
+def test_values_without_digits_or_with_other_signs_are_tagged_whole(spark):
+    rng = random.Random(3)
+    texts = []
+    for i in range(600):
+        words = [rng.choice("the of and it was in on for house road".split()) for _ in range(40)]
+        value = "".join(rng.choices("abcdefghijkABCDEFGHIJK" + rng.choice(["", "0123456789", "+/_.="]), k=rng.randint(9, 22)))
+        words.insert(20, rng.choice([f"password: {value}", f"secret = {value}", f"he said: {rng.choice(words)}", "the key is here"]))
+        texts.append((i, " ".join(words)))
+    tagger = fit_tagger(spark.createDataFrame(texts, "doc_id long, text string"))
+    for text, secret in [("the pwd: CorrectHorseBattery in it", "CorrectHorseBattery"), ("it was pwd = P@ssw0rd!x, and", "P@ssw0rd!x")]:
+        assert [text[a:b] for a, b in tagged_spans(text, tagger)] == [secret]
+    assert tagged_spans("he said: house and the key is here", tagger) == []
+
+
 def test_decoding_and_expectation_match_enumeration():
     rng = np.random.default_rng(0)
     tagger = ChainTagger({f: rng.normal(size=3) for f in "abc"}, rng.normal(size=(4, 3)))
