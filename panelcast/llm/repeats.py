@@ -5,7 +5,8 @@ of one document. Looking up every window of a corpus would shuffle many times it
 first gathered into pieces: all neighbouring windows that choose the same short gram as their least
 one (their anchor). Equal windows have equal anchors, so only pieces under one anchor need comparing,
 and pieces that are equal as a whole are settled by their hash alone. What is left are pieces that
-share an anchor but differ somewhere: the edges of repeated passages and edited copies.
+share an anchor but differ somewhere: the edges of repeated passages and edited copies. Where very many
+pieces share an anchor, their single windows are spread by hash instead.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from panelcast.session import new_run_dir
 GROUP_BYTES = 1 << 19
 """Documents are hashed together up to so many bytes, which bounds a task's working memory."""
 
+CROWDED_PIECES = 1024
+"""An anchor with more pieces is not searched as one group, which bounds what a task must hold."""
+
 PIECE_SCHEMA = "doc_id long, start int, windows int, anchor long, piece long, side int, again boolean"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -150,7 +154,8 @@ def shared_pieces(docs: DataFrame, text: Column, kind: type, length: int, gram:
     """The pieces whose anchor occurs in another place too, written once and read back.
 
     ``first`` says that no equal piece stands earlier (by doc_id, then start), ``copied`` that an equal
-    piece stands elsewhere, ``mixed`` that different pieces share the anchor. Rows that repeat a doc_id
+    piece stands elsewhere, ``mixed`` that different pieces share the anchor, ``crowded`` that more than
+    ``CROWDED_PIECES`` do. Rows that repeat a doc_id
     and its text stand in the same place and are no copies of each other.
     """
     place = F.struct("doc_id", "start")
@@ -158,7 +163,8 @@ def shared_pieces(docs: DataFrame, text: Column, kind: type, length: int, gram:
     found = (find_pieces(docs, text, kind, length, gram).repartition("anchor", "side")
              .withColumns({"_low": F.min(place).over(equal), "_high": F.max(place).over(equal)})
              .withColumn("mixed", F.min("piece").over(near) != F.max("piece").over(near))
-             .select("doc_id", "start", "windows", "anchor", "mixed",
+             .withColumn("crowded", F.count(F.lit(1)).over(near) > CROWDED_PIECES)
+             .select("doc_id", "start", "windows", "anchor", "mixed", "crowded",
                      ((F.col("side") == 0) & (place == F.col("_low"))).alias("first"),
                      (F.col("again") | (F.col("_low") != F.col("_high"))).alias("copied"))
              .where("mixed or copied"))
@@ -191,6 +197,33 @@ def piece_texts(docs: DataFrame, text: Column, pieces: DataFrame, cut: Callable[
     return texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(take, schema)
 
 
+def recurring_windows(stretches: DataFrame, kind: type, length: int) -> DataFrame:
+    """The windows of these stretches that occur in several places: doc_id, start, windows (1), earliest.
+
+    ``stretches`` comes from ``piece_texts``. Places are compared by the hash of a window, so that stretches
+    with a common passage need not meet in one task.
+    """
+
+    def split(batches):
+        for batch in batches:
+            doc_ids, first = batch.column(0), batch.column(1).to_numpy()
+            for base, data, bounds in grouped_rows(batch.column(2)):
+                units = kind(data, bounds)
+                buffer, starts, ends = units.span(0, int(units.bounds[-1]))
+                row = np.repeat(np.arange(len(bounds) - 1), np.diff(units.bounds))
+                at = np.arange(max(len(starts) - length + 1, 0))
+                at = at[at + length <= units.bounds[row[at] + 1]]
+                hashes = StretchHasher(buffer)(starts[at], ends[at + length - 1])
+                place = first[base + row[at]] + at - units.bounds[row[at]]
+                yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(base + row[at])), pa.array(place.astype(np.int32)),
+                                                  pa.array(hashes.view(np.int64))], names=["doc_id", "start", "window"])
+
+    place = F.struct("doc_id", "start")
+    windows = stretches.select("doc_id", "start", "stretch").mapInArrow(split, "doc_id long, start int, window long")
+    several = windows.groupBy("window").agg(F.min(place).alias("_low"), F.max(place).alias("_high")).where("_low <> _high")
+    return windows.join(several.hint("merge"), "window").select("doc_id", "start", F.lit(1).alias("windows"), (place == F.col("_low")).alias("earliest"))
+
+
 def covered_units(ranges: list[tuple[int, int]], length: int, total: int) -> np.ndarray:
     """Which of ``total`` units lie in a window of the given ranges (first window, number of windows)."""
     steps = np.zeros(total + 1, np.int64)

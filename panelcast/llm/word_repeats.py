@@ -3,7 +3,8 @@
 Pieces of text that repeat as a whole are settled by their hashes (``panelcast.llm.repeats``). The others
 are gathered by anchor into reference shards. For each shard a suffix automaton is grown in document
 order: a passage is first streamed through the automaton of all that stands before it, whose matching
-statistics give the longest earlier repeat that ends at each word, and is then added to it.
+statistics give the longest earlier repeat that ends at each word, and is then added to it. Anchors with
+too many passages for one automaton are searched window by window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.repeats import WordUnits, covered_units, piece_texts, runs, shared_pieces
+from panelcast.llm.repeats import WordUnits, covered_units, piece_texts, recurring_windows, runs, shared_pieces
 
 MIN_WORDS = 20
 GRAM_WORDS = 4
@@ -92,7 +93,8 @@ def repeated_word_ranges(docs: DataFrame, length: int = MIN_WORDS, gram: int = G
     """Windows of ``length`` words that stood earlier: doc_id, start (first window), windows (how many in a row)."""
     pieces = shared_pieces(docs, F.col("text"), WordUnits, length, gram)
     copies = pieces.where("not first").select("doc_id", "start", "windows")
-    passages = piece_texts(docs, F.col("text"), pieces.where("first and mixed"), _cut_words, length)
+    passages, crowded = (piece_texts(docs, F.col("text"), pieces.where(f"first and mixed and {which}"), _cut_words, length)
+                         for which in ("not crowded", "crowded"))
 
     def stream(batches):
         shard, automaton = None, None
@@ -109,7 +111,8 @@ def repeated_word_ranges(docs: DataFrame, length: int = MIN_WORDS, gram: int = G
     edges = (passages.select("doc_id", "start", "anchor", "stretch").dropDuplicates(["anchor", "doc_id", "start"])
              .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
              .mapInArrow(stream, "doc_id long, start int, windows int"))
-    return copies.unionByName(edges)
+    later = recurring_windows(crowded, WordUnits, length).where("not earliest").drop("earliest")
+    return copies.unionByName(edges).unionByName(later)
 
 
 def remove_repeated_words(docs: DataFrame, length: int = MIN_WORDS, gram: int = GRAM_WORDS) -> DataFrame:

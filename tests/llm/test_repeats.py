@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from panelcast.llm import repeats
 from panelcast.llm.byte_repeats import remove_repeated_bytes
 from panelcast.llm.word_repeats import SuffixAutomaton, remove_repeated_words
 
@@ -74,6 +75,22 @@ def test_bytes_match_brute_force(spark, seed, words, length, gram):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == brute_bytes(rows, length)
 
 
+def narrow_crowds(monkeypatch, frame, kind, length, gram):
+    """Let three pieces be a crowd, and see that there are some."""
+    monkeypatch.setattr(repeats, "CROWDED_PIECES", 3)
+    searched = repeats.shared_pieces(frame, frame["text"], kind, length, gram).where("first and mixed")
+    assert searched.where("crowded").count() > 0
+    assert searched.where("not crowded").groupBy("anchor").count().where("count > 3").count() == 0
+
+
+def test_crowded_anchors_of_words_match_brute_force(spark, monkeypatch):
+    rows = small_corpus(7, "a b c d".split())
+    frame = spark.createDataFrame(rows, SCHEMA)
+    narrow_crowds(monkeypatch, frame, repeats.WordUnits, 5, 2)
+    got = remove_repeated_words(frame, 5, 2).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute_words(rows, 5)
+
+
 def test_long_text_is_searched_whole(spark):
     rng = random.Random(6)
     filler = [" ".join(f"{rng.random():.9f}" for _ in range(60_000)) for _ in range(2)]
