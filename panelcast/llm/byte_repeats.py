@@ -3,6 +3,7 @@
 Pieces of text that repeat as a whole are settled by their hashes (``panelcast.llm.repeats``). Pieces that
 share an anchor but differ are gathered by anchor, where the intervals of a suffix array are extended from
 short common prefixes to longer ones, all at once, and no further than the least length that counts.
+Anchors with too many pieces for one task are searched window by window.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.repeats import ByteUnits, covered_units, piece_texts, runs, shared_pieces
+from panelcast.llm.repeats import ByteUnits, covered_units, piece_texts, recurring_windows, runs, shared_pieces
 
 MIN_BYTES = 400
 GRAM_BYTES = 64
@@ -56,8 +57,9 @@ def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = G
     """Windows of ``length`` bytes that occur elsewhere too: doc_id, start, windows (how many in a row)."""
     pieces = shared_pieces(docs, F.col("text"), ByteUnits, length, gram)
     copies = pieces.where("copied").select("doc_id", "start", "windows")
-    stretches = piece_texts(docs, F.col("text"), pieces.where("first and mixed"),
-                            lambda raw, spans: [raw[a:b] for a, b in spans], length)
+    stretches, crowded = (piece_texts(docs, F.col("text"), pieces.where(f"first and mixed and {which}"),
+                                      lambda raw, spans: [raw[a:b] for a, b in spans], length)
+                          for which in ("not crowded", "crowded"))
 
     def compare(batches):
         held: list[tuple] = []
@@ -98,7 +100,7 @@ def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = G
     edges = (stretches.select("doc_id", "start", "anchor", "copied", "stretch").dropDuplicates(["anchor", "doc_id", "start"])
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare, "doc_id long, start int, windows int"))
-    return copies.unionByName(edges)
+    return copies.unionByName(edges).unionByName(recurring_windows(crowded, ByteUnits, length).drop("earliest"))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES, gram: int = GRAM_BYTES) -> DataFrame:

@@ -91,6 +91,14 @@ def test_crowded_anchors_of_words_match_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute_words(rows, 5)
 
 
+def test_crowded_anchors_of_bytes_match_brute_force(spark, monkeypatch):
+    rows = small_corpus(7, "a b c d".split())
+    frame = spark.createDataFrame(rows, SCHEMA)
+    narrow_crowds(monkeypatch, frame, repeats.ByteUnits, 12, 4)
+    got = remove_repeated_bytes(frame, 12, 4).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == brute_bytes(rows, 12)
+
+
 def test_long_text_is_searched_whole(spark):
     rng = random.Random(6)
     filler = [" ".join(f"{rng.random():.9f}" for _ in range(60_000)) for _ in range(2)]
