@@ -9,8 +9,8 @@ a bounded number of weight vectors per epoch whatever the partition count. Rows
 by a seeded hash of their key, so each partition sees a mix of series, and a fixed tenth of rows (also by
 hash) measures R^2 for early stopping, which keeps the best weights seen.
 
-Networks of the same shape are trained together: their weights are stacked along a leading axis, so an
-epoch of all of them is one Spark job and one pass over the rows.
+Any number of networks is trained together: an epoch of all of them is one Spark job and one pass over the
+rows, and the weights of those of one shape are stacked along a leading axis.
 """
 
 from __future__ import annotations
@@ -63,31 +63,40 @@ def predict_rows(weights: list[np.ndarray], x: np.ndarray, activation: str) -> n
     return x[:, 0]
 
 
-def loss_and_grads(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, activation: str,
-                   alpha) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Half mean squared error plus (alpha / 2n) times the squared weights, and its gradients.
+def gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, activation: str, alpha: np.ndarray,
+              out: list[np.ndarray]) -> np.ndarray:
+    """Write the gradients of half the mean squared error plus (alpha / 2n) times the squared weights to ``out``.
 
-    Weights may be stacked along a leading axis, with one ``alpha`` for each network of the stack.
+    Weights may be stacked along a leading axis, with one ``alpha`` for each network of the stack. Returns
+    prediction minus label.
     """
-    n = x.shape[0]
-    n_layers = len(weights) // 2
-    alpha = np.asarray(alpha, dtype=weights[0].dtype)
-    decay = alpha[..., None, None] / n
+    n, last = x.shape[0], len(weights) // 2 - 1
+    decay, ones = alpha[..., None, None] / n, np.ones((1, n), x.dtype)
     acts = [x]
-    for i in range(n_layers):
-        z = acts[-1] @ weights[2 * i] + weights[2 * i + 1][..., None, :]
-        acts.append(z if i == n_layers - 1 else _activate(activation, z))
+    for i in range(last + 1):
+        z = acts[-1] @ weights[2 * i]
+        z += weights[2 * i + 1][..., None, :]
+        acts.append(z if i == last else _activate(activation, z))
     diff = acts[-1][..., 0] - y
-    loss = 0.5 * np.mean(diff ** 2, axis=-1)
-    loss = loss + 0.5 * alpha / n * sum(np.sum(weights[2 * i] ** 2, axis=(-2, -1)) for i in range(n_layers))
-    grads: list[np.ndarray] = [None] * len(weights)
     delta = (diff / n)[..., None]
-    for i in reversed(range(n_layers)):
-        grads[2 * i] = np.swapaxes(acts[i], -2, -1) @ delta + decay * weights[2 * i]
-        grads[2 * i + 1] = delta.sum(axis=-2)
+    for i in range(last, -1, -1):
+        np.matmul(np.swapaxes(acts[i], -2, -1), delta, out=out[2 * i])
+        out[2 * i] += decay * weights[2 * i]
+        out[2 * i + 1][...] = (ones @ delta)[..., 0, :]
         if i > 0:
-            delta = (delta @ np.swapaxes(weights[2 * i], -2, -1)) * _activation_grad(activation, acts[i])
-    return loss, grads
+            delta = delta @ np.swapaxes(weights[2 * i], -2, -1)
+            delta *= _activation_grad(activation, acts[i])
+    return diff
+
+
+def loss_and_grads(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, activation: str,
+                   alpha) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The loss that :func:`gradients` goes down, and its gradients."""
+    alpha = np.asarray(alpha, dtype=weights[0].dtype)
+    grads = [np.empty_like(w) for w in weights]
+    diff = gradients(weights, x, y, activation, alpha, grads)
+    squares = sum(np.sum(w ** 2, axis=(-2, -1)) for w in weights[::2])
+    return 0.5 * np.mean(diff ** 2, axis=-1) + 0.5 * alpha / x.shape[0] * squares, grads
 
 
 def init_weights(sizes: list[int], activation: str, seed: int) -> list[np.ndarray]:
@@ -116,16 +125,25 @@ def local_epoch(weights, m, v, step, x, y, activation, alpha, lr, batch_size, rn
                 beta1=0.9, beta2=0.999, eps=1e-8):
     """One shuffled pass of mini-batch Adam over ``x, y`` for a stack of networks; returns weights, moments and step count."""
     order, kind = rng.permutation(x.shape[0]), x.dtype
+    # All numbers of a network lie in one row, so a step updates them together and in place.
+    flat, m, v = _flatten(weights), _flatten(m), _flatten(v)
+    slope, spare = np.empty_like(flat), np.empty_like(flat)
+    views, slopes = _unflatten(flat, weights), _unflatten(slope, weights)
+    alpha = np.asarray(alpha, dtype=kind)
     for start in range(0, x.shape[0], batch_size):
         idx = order[start:start + batch_size]
-        _, grads = loss_and_grads(weights, x[idx], y[idx], activation, alpha)
+        gradients(views, x[idx], y[idx], activation, alpha, slopes)
         step += 1
-        lr_t = (lr * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)).astype(kind)
-        for i, g in enumerate(grads):
-            m[i] = beta1 * m[i] + (1 - beta1) * g
-            v[i] = beta2 * v[i] + (1 - beta2) * g * g
-            weights[i] = weights[i] - lr_t.reshape(-1, *[1] * (g.ndim - 1)) * m[i] / (np.sqrt(v[i]) + eps)
-    return weights, m, v, step
+        m *= beta1
+        m += np.multiply(slope, 1 - beta1, out=spare)
+        v *= beta2
+        v += np.multiply(np.multiply(slope, slope, out=spare), 1 - beta2, out=spare)
+        np.sqrt(v, out=spare)
+        spare += eps
+        np.divide(m, spare, out=spare)
+        spare *= (lr * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)).astype(kind)[:, None]
+        flat -= spare
+    return views, _unflatten(m, weights), _unflatten(v, weights), step
 
 
 _PACKED_SCHEMA = T.StructType([
@@ -277,50 +295,67 @@ class PackedRows:
     y_scale: float
 
 
+@dataclass
+class _Stack:
+    """Networks of one shape in training: their places among all settings, and weights and both moments of each."""
+
+    first: NetworkRegressor
+    live: list[int]
+    state: list[list[np.ndarray]]
+
+
 def fit_networks(settings: list[NetworkRegressor], rows: PackedRows) -> list[NetworkModel]:
-    """Train networks together that may differ in ``alpha`` and ``learning_rate`` only.
+    """Train networks together, with one pass over the rows and one Spark job for an epoch of all of them.
 
-    Each stops by its own validation score, after which the others go on without it.
+    Those of one shape are stacked. Each stops by its own validation score, after which the others go on
+    without it.
     """
-    first = settings[0]
-    if any(replace(s, alpha=first.alpha, learning_rate=first.learning_rate) != first for s in settings):
-        raise ValueError("networks trained together may differ in alpha and learning_rate only")
-    start = init_weights([len(rows.features), *first.hidden, 1], first.activation, first.seed)
-    weights = [np.stack([w] * len(settings)) for w in start]
-    moments, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    step, live = 0, list(range(len(settings)))
-    best = [(-np.inf, start)] * len(settings)
-    stalled, history = [0] * len(settings), [[] for _ in settings]
-    for epoch in range(first.max_epochs):
-        alpha, rate = (np.array([getattr(settings[i], name) for i in live]) for name in ("alpha", "learning_rate"))
-        run = _epoch_fn(weights, moments, second, step, rows, (first.activation, alpha, rate, first.batch_size, first.seed), epoch)
-        numbers, step = _merge(rows.data.mapInPandas(run, _ROUND_SCHEMA), rows.partitions, first.driver_merge_partitions)
-        numbers = numbers.reshape(len(live), -1)
-        going = []
-        for place, i in enumerate(live):
-            _, val_n, sse, s1, s2 = numbers[place, :_N_TOTALS]
-            sst = s2 - s1 * s1 / val_n if val_n else 0.0
-            score = float(1.0 - sse / sst if sst > 0 else -sse)
-            history[i].append({"epoch": epoch, "val_r2": score})
-            # The score measured this epoch belongs to the weights the epoch started from.
-            stalled[i] = 0 if score > best[i][0] + first.tol else stalled[i] + 1
-            if score > best[i][0]:
-                best[i] = score, [w[place].copy() for w in weights]
-            if stalled[i] < first.patience:
-                going.append(place)
-        if not going:
-            break
-        live = [live[place] for place in going]
-        state = numbers[going, _N_TOTALS:] / numbers[going, :1]
-        weights, moments, second = (_unflatten(part, weights) for part in np.split(state, 3, axis=1))
+    shapes: dict[tuple, list[int]] = {}
+    for i, s in enumerate(settings):
+        shapes.setdefault((s.hidden, s.activation, s.batch_size, s.seed), []).append(i)
+    stacks, best = [], [None] * len(settings)
+    for members in shapes.values():
+        first = settings[members[0]]
+        start = init_weights([len(rows.features), *first.hidden, 1], first.activation, first.seed)
+        weights = [np.stack([w] * len(members)) for w in start]
+        stacks.append(_Stack(first, members, [weights, *([np.zeros_like(w) for w in weights] for _ in range(2))]))
+        for i in members:
+            best[i] = -np.inf, start
+    stalled, history, step, epoch = [0] * len(settings), [[] for _ in settings], 0, 0
+    while stacks:
+        run = _epoch_fn(stacks, settings, step, rows, epoch)
+        on_driver = max(1, settings[0].driver_merge_partitions // len(stacks))
+        numbers, step = _merge(rows.data.mapInPandas(run, _ROUND_SCHEMA), rows.partitions, on_driver)
+        for stack in stacks:
+            width = _N_TOTALS + 3 * sum(w[0].size for w in stack.state[0])
+            own, numbers = np.split(numbers, [width * len(stack.live)])
+            own = own.reshape(len(stack.live), width)
+            going = []
+            for place, i in enumerate(stack.live):
+                _, val_n, sse, s1, s2 = own[place, :_N_TOTALS]
+                sst = s2 - s1 * s1 / val_n if val_n else 0.0
+                score = float(1.0 - sse / sst if sst > 0 else -sse)
+                history[i].append({"epoch": epoch, "val_r2": score})
+                # The score measured this epoch belongs to the weights the epoch started from.
+                stalled[i] = 0 if score > best[i][0] + settings[i].tol else stalled[i] + 1
+                if score > best[i][0]:
+                    best[i] = score, [w[place].copy() for w in stack.state[0]]
+                if stalled[i] < settings[i].patience and epoch + 1 < settings[i].max_epochs:
+                    going.append(place)
+            stack.live = [stack.live[place] for place in going]
+            state = own[going, _N_TOTALS:] / own[going, :1]
+            stack.state = [_unflatten(part, stack.state[0]) for part in np.split(state, 3, axis=1)]
+        stacks = [stack for stack in stacks if stack.live]
+        epoch += 1
     return [NetworkModel(rows.features, list(s.hidden), s.activation, found, rows.y_mean, rows.y_scale, log)
             for s, (_, found), log in zip(settings, best, history)]
 
 
-def _epoch_fn(weights, moments, second, step, rows: PackedRows, settings, epoch):
+def _epoch_fn(stacks: list[_Stack], settings: list[NetworkRegressor], step: int, rows: PackedRows, epoch: int):
     """The per-partition work of one epoch: score the incoming weights on validation rows, then train."""
-    activation, alpha, rate, batch_size, seed = settings
     width, y_mean, y_scale = len(rows.features), rows.y_mean, rows.y_scale
+    jobs = [(s.first.activation, s.first.batch_size, s.first.seed, s.state,
+             *(np.array([getattr(settings[i], name) for i in s.live]) for name in ("alpha", "learning_rate"))) for s in stacks]
 
     def run(batches):
         chunks = [rec for pdf in batches for rec in pdf.itertuples(index=False)]
@@ -331,18 +366,20 @@ def _epoch_fn(weights, moments, second, step, rows: PackedRows, settings, epoch)
         x = np.concatenate([np.frombuffer(c.x, dtype=np.float64).reshape(int(c.n), width) for c in chunks])
         y = (np.concatenate([np.frombuffer(c.y, dtype=np.float64) for c in chunks]) - y_mean) / y_scale
         val = np.concatenate([np.frombuffer(c.val, dtype=bool) for c in chunks])
-        xv, yv, xt, yt = x[val], y[val], x[~val], y[~val]
-        totals = [[len(yt), len(yv), np.sum((forward([w[i] for w in weights], xv, activation) - yv) ** 2), yv.sum(), (yv ** 2).sum()]
-                  for i in range(len(alpha))]
+        xv, yv, xt, yt = x[val], y[val], x[~val].astype(np.float32), y[~val].astype(np.float32)
         pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        state, new_step = (list(weights), list(moments), list(second)), -1
-        if len(yt):
-            # Steps are taken in single precision, which halves their time; scores and averages stay double.
-            single = [[a.astype(np.float32) for a in part] for part in state]
-            *state, new_step = local_epoch(*single, step, xt.astype(np.float32), yt.astype(np.float32), activation, alpha, rate,
-                                           batch_size, np.random.default_rng([seed, epoch, pid]))
-        # A partition without training rows contributes nothing to the state or the step.
-        numbers = np.concatenate([np.array(totals, dtype=float), *[_flatten(part).astype(float) * len(yt) for part in state]], axis=1)
-        return pd.DataFrame({"part": [pid], "numbers": [numbers.tobytes()], "step": [new_step]})
+        numbers, new_step = [], -1
+        for activation, batch_size, seed, state, alpha, rate in jobs:
+            errors = [np.sum((forward([w[i] for w in state[0]], xv, activation) - yv) ** 2) for i in range(len(alpha))]
+            totals = np.array([[len(yt), len(yv), error, yv.sum(), (yv ** 2).sum()] for error in errors], dtype=float)
+            if len(yt):
+                # Steps are taken in single precision, which halves their time; scores and averages stay double.
+                single = [[a.astype(np.float32) for a in part] for part in state]
+                *state, new_step = local_epoch(*single, step, xt, yt, activation, alpha, rate, batch_size,
+                                               np.random.default_rng([seed, epoch, pid]))
+            # A partition without training rows contributes nothing to the state or the step.
+            own = np.concatenate([totals, *[_flatten(part).astype(float) * len(yt) for part in state]], axis=1)
+            numbers.append(own.ravel())
+        return pd.DataFrame({"part": [pid], "numbers": [np.concatenate(numbers).tobytes()], "step": [new_step]})
 
     return run

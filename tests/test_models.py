@@ -100,13 +100,12 @@ def test_networks_trained_together_equal_networks_trained_alone(spark, sf001):
                                                    F.coalesce("num_sold", F.lit(0.0)).alias("y"))
     settings = [NetworkRegressor(hidden=(4, 3), max_epochs=6, patience=2, alpha=alpha, learning_rate=rate)
                 for alpha, rate in [(0.01, 0.001), (1.0, 0.5), (0.1, 0.01)]]
+    settings.insert(1, NetworkRegressor(hidden=(5,), activation="relu", max_epochs=4))
     together = fit_networks(settings, settings[0].pack(rows, ["x"], "y", key="id"))
     for setting, model in zip(settings, together):
         alone = setting.fit(rows, ["x"], "y", key="id")
         assert len(alone.history) == len(model.history)
         assert all(np.allclose(u, v) for u, v in zip(alone.weights, model.weights))
-    with pytest.raises(ValueError):
-        fit_networks([settings[0], NetworkRegressor(hidden=(5,))], settings[0].pack(rows, ["x"], "y", key="id"))
 
 
 def test_trees_on_sums_equal_trees_on_rows():
