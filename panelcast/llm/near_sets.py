@@ -1,14 +1,14 @@
 """Near-copies of documents by the similarity of their shingle sets, found with MinHash and odd sketches.
 
-A document's set holds its distinct word shingles. MinHash samples of a set serve twice: bands of them put
-similar sets into common buckets, and all of them, folded into a bitmap of parities (an odd sketch), tell
-from the number of differing bits how similar two sets are, most precisely where they are most alike. Pairs
-that pass are confirmed on their full sets.
+A document's set holds its distinct word shingles. MinHash samples of a set put similar sets into common
+buckets, band by band. Two bitmaps of parities (odd sketches) then tell from their differing bits how alike
+two sets are, most precisely where they are most alike: one folds the samples, which works for sets of any
+size, the other the set itself, which never shows more differing bits than the sets have differing
+shingles. Pairs that pass both are confirmed on their full sets.
 
 Pairs are not listed wholesale where many copies meet. First every set is held against the most connected
 set of its buckets, which joins the bulk of a group in one step. Then only sets of different groups that
-still share a bucket are compared, and only where the shingles that either shares with any such set could
-suffice for a link.
+still share a bucket are compared.
 """
 
 from __future__ import annotations
@@ -71,10 +71,16 @@ def sampled(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """For each row of samples a bitmap of the parities of how many fall on each bit."""
-    bit = mix(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    place = np.arange(len(samples))[:, None] * SKETCH_BITS + bit.astype(np.int64)
-    odd = np.bincount(place.ravel(), minlength=len(samples) * SKETCH_BITS).astype(np.uint8) & 1
+    """The parities of each row of samples."""
+    marked = mix(samples + np.arange(SAMPLES, dtype=np.uint64))
+    return parities(marked.ravel(), np.arange(len(samples) + 1) * SAMPLES)
+
+
+def parities(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set a bitmap of the parities of how many of its members fall on each bit; none may be empty."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = row * SKETCH_BITS + (sets >> np.uint64(8)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(place, minlength=(len(bounds) - 1) * SKETCH_BITS).astype(np.uint8) & 1
     return np.packbits(odd.reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
 
 
@@ -85,7 +91,7 @@ def most_differing_bits(min_percent: int) -> int:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, and of sets that are not empty a digest, the bands' buckets and the odd sketch."""
+    """doc_id, n_shingles, and of sets that are not empty a digest, the bands' buckets and both odd sketches."""
 
     def sketch(batches):
         for batch in batches:
@@ -95,12 +101,13 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 full = np.flatnonzero(size)
                 digests, buckets, sketches = ([None] * len(size) for _ in range(3))
                 if len(full):
-                    samples = sampled(sets, np.r_[ends[full], len(sets)])
+                    samples = sampled(sets, own := np.r_[ends[full], len(sets)])
+                    both = np.concatenate([odd_sketches(samples), parities(sets, own)], axis=1)
                     band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
                     for i in range(BAND_SAMPLES):
                         band = mix((band ^ samples[:, i::BAND_SAMPLES]) * np.uint64(0x9E3779B97F4A7C15))
                     raw = sets.tobytes()
-                    for i, own, odd in zip(full.tolist(), band.view(np.int64), odd_sketches(samples)):
+                    for i, own, odd in zip(full.tolist(), band.view(np.int64), both):
                         digests[i] = xxhash.xxh3_128_digest(raw[8 * ends[i]:8 * ends[i + 1]])
                         buckets[i], sketches[i] = own, odd
                 yield pa.RecordBatch.from_arrays(
@@ -135,58 +142,56 @@ def sets_of(docs: DataFrame, owners: DataFrame, shingle_words: int) -> DataFrame
 
 def confirmed(docs: DataFrame, owners: DataFrame, pairs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The pairs (one, two) of owners whose full sets are similar enough."""
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "shingle-sets")
     asked = pairs.select(F.explode(F.array("one", "two")).alias("owner")).distinct()
-    folder = new_run_dir(docs.sparkSession, "shingle-sets")
-    sets_of(docs, owners.join(asked, "owner").select("owner", "digest"), shingle_words).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
+    # Written first, so that Spark knows their size and sends them to the texts where they are few.
+    owners.join(asked, "owner").select("owner", "digest").write.parquet(f"{folder}/asked")
+    sets_of(docs, spark.read.parquet(f"{folder}/asked"), shingle_words).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     one, two = (sets.select(F.col("owner").alias(name), F.col("shingles").alias(f"_{name}")) for name in ("one", "two"))
     common, both = F.size(F.array_intersect("_one", "_two")), F.size("_one") + F.size("_two")
     return (pairs.join(one, "one").join(two, "two").withColumn("_common", common)
             .where(F.col("_common") * 100 >= (both - F.col("_common")) * min_percent).select("one", "two"))
 
 
-def near_pairs(keys: np.ndarray, size: np.ndarray, shared: np.ndarray, part: np.ndarray, sketches: np.ndarray,
+def near_pairs(keys: np.ndarray, size: np.ndarray, part: np.ndarray, sketches: np.ndarray,
                min_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of pairs with equal keys and different parts that may be similar; rows come sorted by key and size."""
-    most = most_differing_bits(min_percent)
     ones, twos = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     left, step = np.arange(len(keys)), 1
     while len(left := left[left + step < len(keys)]):
-        other = left + step
-        # What two sets have in common is no more than either shares with any other set.
-        reach = 100 * shared[left] >= min_percent * (size[left] + size[other] - shared[left])
-        left = left[(keys[left] == keys[other]) & reach]
-        other = left + step
-        at = (part[left] != part[other]) & (100 * shared[other] >= min_percent * (size[left] + size[other] - shared[other]))
-        one, two = left[at], other[at]
-        near = np.bitwise_count(sketches[one] ^ sketches[two]).sum(axis=1) <= most
-        ones.append(one[near])
-        twos.append(two[near])
+        left = left[(keys[left] == keys[left + step]) & (100 * size[left] >= min_percent * size[left + step])]
+        one = left[part[left] != part[left + step]]
+        bits = np.bitwise_count(sketches[one] ^ sketches[one + step]).reshape(len(one), 2, SKETCH_BITS // 64).sum(axis=2)
+        one = one[(bits[:, 0] <= most_differing_bits(min_percent))
+                  & ((100 + min_percent) * bits[:, 1].astype(np.int64) <= (100 - min_percent) * (size[one] + size[one + step]))]
+        ones.append(one)
+        twos.append(one + step)
         step += 1
     return np.concatenate(ones), np.concatenate(twos)
 
 
 def _compare_buckets(met: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (one, two) to confirm among rows of bucket, owner, part, n_shingles, shared and sketch."""
+    """Pairs (one, two) to confirm among rows of bucket, owner, part, n_shingles and sketch."""
     sizes = met.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64("owner"), F.col("_blocks")).cast("int")
     cells = (met.join(sizes, "bucket").withColumn("_own", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select(F.xxhash64("bucket", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("cell"),
-                     "n_shingles", "shared", "part", "owner", "sketch"))
+                     "n_shingles", "part", "owner", "sketch"))
 
     def compare(batches):
-        held, sketches = np.empty((5, 0), np.int64), np.empty((0, SKETCH_BITS // 64), np.uint64)
+        held, sketches = np.empty((4, 0), np.int64), np.empty((0, SKETCH_BITS // 32), np.uint64)
 
         def settle(rows, bits):
-            one, two = near_pairs(rows[0], rows[1], rows[2], rows[3], bits, min_percent)
-            return pa.RecordBatch.from_arrays([pa.array(rows[4][one]), pa.array(rows[4][two])], names=["one", "two"])
+            one, two = near_pairs(*rows[:3], bits, min_percent)
+            return pa.RecordBatch.from_arrays([pa.array(rows[3][one]), pa.array(rows[3][two])], names=["one", "two"])
 
         for batch in batches:
             if not len(batch):
                 continue
-            held = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in range(5)])], axis=1)
-            new = batch.column(5).flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+            held = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in range(4)])], axis=1)
+            new = batch.column(4).flatten().to_numpy().view(np.uint64).reshape(len(batch), sketches.shape[1])
             sketches = np.concatenate([sketches, new])
             whole = int(np.searchsorted(held[0], held[0, -1]))
             yield settle(held[:, :whole], sketches[:whole])
@@ -226,14 +231,8 @@ def similar_set_links(docs: DataFrame, owners: DataFrame, shingle_words: int, mi
     parts = connected_components(links).toDF("owner", "part")
     parted = written(met.join(parts, "owner", "left").select("bucket", "owner", F.coalesce("part", "owner").alias("part")), "parts")
     open_buckets = parted.groupBy("bucket").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low <> _high")
-    open_rows = written(parted.join(open_buckets.select("bucket"), "bucket"), "open")
-    asked = open_rows.select("owner").distinct().join(owners, "owner")
-    shingles = sets_of(docs, asked.select("owner", "digest"), shingle_words).select("owner", "digest", F.explode("shingles").alias("shingle"))
-    alone = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("owner").alias("owner"), F.min("digest").alias("digest"))
-             .where("times = 1").groupBy("owner", "digest").agg(F.count(F.lit(1)).alias("alone")))
-    able = (asked.join(alone, ["owner", "digest"], "left").withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-            .where(F.col("shared") * 100 >= F.col("n_shingles") * min_percent).select("owner", "n_shingles", "shared", "sketch"))
-    pairs = written(_compare_buckets(open_rows.join(able, "owner"), min_percent), "pairs")
+    open_rows = parted.join(open_buckets.select("bucket"), "bucket").join(owners.select("owner", "n_shingles", "sketch"), "owner")
+    pairs = written(_compare_buckets(written(open_rows, "open"), min_percent), "pairs")
     return links.union(confirmed(docs, owners, pairs, shingle_words, min_percent))
 
 

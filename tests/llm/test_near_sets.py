@@ -88,3 +88,11 @@ def test_sketches_estimate_similarity():
         estimate = 1 + near_sets.SKETCH_BITS / 4 / near_sets.SAMPLES * np.log(1 - 2 * bits / near_sets.SKETCH_BITS)
         assert abs(estimate - share) < 0.17
         assert (bits <= near_sets.most_differing_bits(80)) == (share >= 0.8)
+
+
+def test_parities_never_show_more_than_differs():
+    rng = np.random.default_rng(1)
+    for size, own in ((5, 1), (150, 12), (150, 40), (3000, 900)):
+        common, apart = rng.integers(0, 2**64, size, dtype=np.uint64), rng.integers(0, 2**64, (2, own), dtype=np.uint64)
+        one, two = near_sets.parities(np.r_[common, apart[0], common, apart[1]], np.array([0, size + own, 2 * (size + own)])).view(np.uint64)
+        assert int(np.bitwise_count(one ^ two).sum()) <= 2 * own
