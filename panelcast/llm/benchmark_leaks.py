@@ -168,8 +168,14 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
     return int(times[-1]), times[:-1]
 
 
-def _latent_basis(rows: DataFrame, words: int, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors of a sparse matrix held as rows of (places, weights)."""
+def _latent_basis(spark: SparkSession, matrix: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of items x words, by randomised decomposition.
+
+    Words are dealt over partitions, each of which returns a matrix of items x dimensions: its size depends
+    on the items of a block alone, not on their words.
+    """
+    columns = spark.createDataFrame([(np.flatnonzero(c).tolist(), c[c != 0].tolist()) for c in matrix.T],
+                                    "places array<long>, weights array<double>")
 
     def product(basis: np.ndarray) -> np.ndarray:
         def multiply(batches):
@@ -180,16 +186,16 @@ def _latent_basis(rows: DataFrame, words: int, dimensions: int) -> np.ndarray:
                     total[places] += np.outer(weights, weights @ basis[places])
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["part"])
 
-        parts = rows.mapInArrow(multiply, "part binary").toLocalIterator()
+        parts = columns.mapInArrow(multiply, "part binary").toLocalIterator()
         return sum(np.frombuffer(row[0]).reshape(basis.shape) for row in parts)
 
-    width = min(dimensions + OVERSAMPLING, words)
-    basis = np.random.default_rng(0).normal(size=(words, width))
+    basis = np.random.default_rng(0).normal(size=(len(matrix), min(dimensions + OVERSAMPLING, *matrix.shape)))
     for _ in range(POWER_ROUNDS + 1):
         basis = np.linalg.qr(product(basis))[0]
     values, turn = np.linalg.eigh(basis.T @ product(basis))
     lead = np.argsort(-values)[:dimensions]
-    return basis @ turn[:, lead[values[lead] > 1e-9 * values.max()]]
+    lead = lead[values[lead] > 1e-9 * values.max()]
+    return matrix.T @ (basis @ turn[:, lead]) / np.sqrt(values[lead])
 
 
 def _passages_over(words: int) -> int:
@@ -212,10 +218,11 @@ def latent_items(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> L
     idf = np.log((total + 1) / (times + 1)) + 1e-3
     vectors = [{place[w]: n * idf[place[w]] for w, n in Counter(words).items()} for _, words, _ in items]
     norms = [math.sqrt(sum(x * x for x in v.values())) for v in vectors]
-    spark = docs.sparkSession
     # Vectors of length 1 keep an item in the space also when all its words are common.
-    rows = spark.createDataFrame([(list(v), [float(x / norm) for x in v.values()]) for v, norm in zip(vectors, norms)], "places array<long>, weights array<double>")
-    basis = _latent_basis(rows, len(vocabulary), DIMENSIONS)
+    matrix = np.zeros((len(vectors), len(vocabulary)))
+    for row, vector, norm in zip(matrix, vectors, norms):
+        row[list(vector)] = np.array(list(vector.values())) / norm
+    basis = _latent_basis(docs.sparkSession, matrix, DIMENSIONS)
     places = np.array([np.array(list(v.values())) @ basis[list(v)] for v in vectors])
     places /= np.array(norms)[:, None]
     # One of the passages over a verbatim copy holds at least an equal part of the item's weight.

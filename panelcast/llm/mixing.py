@@ -64,6 +64,10 @@ def plan_shares(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple
     spark = leaves.sparkSession
     named = [("\0".join(path), float(weight)) for path, weight in weights.items()]
     table = F.broadcast(spark.createDataFrame(named, "node string, weight double"))
+    # What a shut branch holds is no capacity of those above it.
+    shut = {depth: ["\0".join(path) for path, weight in weights.items() if weight <= 0 and len(path) == depth] for depth in range(1, len(levels) + 1)}
+    for depth, paths in shut.items():
+        leaves = leaves.where(~F.concat_ws("\0", *levels[:depth]).isin(paths)) if paths else leaves
     current = spark.range(1).select(F.lit(float(budget)).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[:depth - 1])

@@ -37,18 +37,23 @@ LINK_SHARE = 0.33
 """A block with more linked text is a list of links."""
 
 # Elements whose text is never shown or never prose.
-SKIPPED = frozenset("script style title textarea select svg iframe noscript template canvas object button math".split())
+SKIPPED = frozenset("script style title textarea select svg iframe noscript template canvas object button annotation annotation-xml".split())
 # Elements that hold something else than the article.
 ASIDE = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset(["article", "main"])
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q
-s samp small span strike strong sub sup time tt u var wbr""".split())
+s samp small span strike strong sub sup time tt u var wbr
+math mfrac mi mn mo mover mrow mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id and role attributes that name such parts of a page.
 PART_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation
 newsletter notice pager pagination popup promo promoted recommended related replies reply respond search share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that go with these in a name. Inside an article a name must hold nothing else, since sections are named for their subject.
+HOLDER_WORDS = frozenset("""area bar block body box btn button buttons content container form inner item items label link links list
+main outer panel post posts row section site slot tags text thread title top unit wrap wrapper""".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|[\s\"'])(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|(?=[\s/]|$))", re.I)
@@ -56,6 +61,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def stop_share(text: str) -> float:
+    """The share of known stop words among the words of a text."""
+    words = _WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(len(words), 1)
+
+
 @dataclass
 class Block:
     """A stretch of text between block-level tags."""
@@ -65,14 +76,16 @@ class Block:
     outside: bool = False
     article: int = 0
 
-    def label(self, text: str) -> bool | None:
-        """Whether the block belongs to the article; None while undecided."""
+    def label(self, text: str, known_language: bool = True) -> bool | None:
+        """Whether the block belongs to the article; None while undecided.
+
+        Where no block of a page holds enough known stop words, its long blocks count as prose.
+        """
         if self.outside or self.linked > LINK_SHARE * len(text):
             return False
         if len(text) < SHORT_CHARS:
             return None
-        words = _WORD.findall(text.lower())
-        if words and sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words):
+        if not known_language or stop_share(text) >= STOP_SHARE:
             return True if self.article or len(text) >= LONG_CHARS else None
         return None if self.article else False
 
@@ -81,14 +94,15 @@ def _names_other_part(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element starts a part of the page that is not the article."""
     if name in ASIDE or name == "header" and not in_article:
         return True
-    if name in ARTICLE or name in ("body", "html"):
+    if name in ARTICLE or name in ("body", "html") or name in HEADINGS and in_article:
         return False
     for key, *values in _ATTRIBUTE.findall(attributes):
         if key.lower() == "hidden":
             return True
-        words = {word.lower() for word in _PARTS.findall(" ".join(values))}
-        if words & PART_WORDS or "header" in words and not in_article:
-            return True
+        for value in " ".join(values).split():
+            words = {word.lower() for word in _PARTS.findall(value)}
+            if words & PART_WORDS and (not in_article or words <= PART_WORDS | HOLDER_WORDS) or "header" in words and not in_article:
+                return True
     return False
 
 
@@ -146,7 +160,8 @@ def page_blocks(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The article of a page: one line for each block, white space inside a block as one blank."""
     found = [(text, block) for block in page_blocks(html or "") if (text := " ".join("".join(block.pieces).split()))]
-    labels = [block.label(text) for text, block in found]
+    known_language = any(stop_share(text) >= STOP_SHARE for text, block in found if not block.outside and len(text) >= SHORT_CHARS)
+    labels = [block.label(text, known_language) for text, block in found]
     kept = []
     for i, (text, block) in enumerate(found):
         label = labels[i]

@@ -62,3 +62,9 @@ def test_epochs_are_whole_prefixes(spark):
     again = mix_sources(frame, LEVELS, {("a",): 0.2, ("b",): 0.8}, 0.9, epochs=3).collect()
     assert sorted((r.doc_id, r.epoch) for r in again) == sorted((r.doc_id, r.epoch) for r in chosen)
     assert mix_sources(frame.limit(0), LEVELS, {}).count() == 0
+
+
+def test_shut_leaf_leaves_no_budget_behind(spark):
+    table = spark.createDataFrame([("a", "shut", 100), ("a", "open", 10), ("b", "x", 100)], "one string, two string, capacity long")
+    got = {(r.one, r.two): r.share for r in plan_shares(table, ["one", "two"], {("a", "shut"): 0.0}, 110.0).collect()}
+    assert got == {("a", "open"): 10.0, ("b", "x"): 100.0}

@@ -52,3 +52,22 @@ def test_generated_pages_keep_the_whole_article(spark, sf01):
         article = re.search(r"<article>(.*?)(</article>|\Z)", pages[row.page_id], re.S)[1]
         blocks = [" ".join(unescape(re.sub(r"<[^>]*>", " ", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
         assert row.text == "\n".join(b for b in blocks if b)
+
+
+def test_sections_named_for_their_subject_stay():
+    # Names made up for the test: subjects that share a word with parts of a page, and such parts.
+    page = """<article><h2 id="related-work">Related work</h2><p>This is how it was done by all of them before the war and after it.</p>
+    <section id="search-algorithms"><p>A search of the whole tree is as slow as it can be, and so it was not used for this.</p></section>
+    <p>It takes <math><mi>n</mi><mo>+</mo><mn>1</mn><annotation>n+1</annotation></math> steps.</p>
+    <div class="related-posts"><p>More of what the people of this town have to say about the war, for all who want it.</p></div></article>"""
+    text = main_text(page)
+    assert text.startswith("Related work\n") and "search of the whole tree" in text and "It takes n+1 steps." in text
+    assert "More of what" not in text
+
+
+def test_pages_in_other_languages_without_an_article_element():
+    # Sentences made up for the test.
+    for prose in ("Questa pagina racconta come le montagne cambiano colore quando arriva finalmente la neve. ",
+                  "Эта страница рассказывает, как меняются горы, когда наконец приходит долгая и снежная зима. "):
+        page = f"<body><div><a href=a>Uno</a> <a href=b>Due</a></div><div>{prose * 4}</div><div>{prose * 3}</div></body>"
+        assert main_text(page) == (prose * 4).strip() + "\n" + (prose * 3).strip()
