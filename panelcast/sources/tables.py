@@ -80,8 +80,9 @@ def data_fingerprint(spark: SparkSession, tables_dir: str, tables: list[str], ex
     parts = []
     for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
+        files = path.getFileSystem(conf).listFiles(path, True)  # partitions may be nested
+        while files.hasNext():
+            status = files.next()
             parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
     parts.append(json.dumps(extra, sort_keys=True))
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]

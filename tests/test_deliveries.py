@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.holidays import audit_holiday_rules
 from panelcast.session import new_run_dir, publish, published
 from panelcast.sources.history import load_clean_history
-from panelcast.sources.tables import SALES_HISTORY_SCHEMA, read_table, stream_table
+from panelcast.sources.tables import SALES_HISTORY_SCHEMA, data_fingerprint, read_table, stream_table
 
 
 def test_stream_reads_folders_of_part_files(spark, sf001):
@@ -47,3 +47,13 @@ def test_clean_history_is_written_once_for_each_state_of_the_export(spark, tmp_p
     late = spark.createDataFrame([(3, dt.date(2020, 1, 3), "A", "S", "P", None)], SALES_HISTORY_SCHEMA)
     late.write.mode("append").parquet(f"{tmp_path}/sales_history.parquet")
     assert sorted(r.id for r in load_clean_history(spark, str(tmp_path)).collect()) == [1, 3]
+
+
+def test_fingerprint_sees_files_of_nested_partitions(spark):
+    folder = new_run_dir(spark, "nested")
+    rows = spark.createDataFrame([(1, 1, 1)], "year int, month int, id long")
+    rows.write.partitionBy("year", "month").parquet(f"{folder}/sales_history.parquet")
+    before = data_fingerprint(spark, folder, ["sales_history"], {})
+    assert data_fingerprint(spark, folder, ["sales_history"], {}) == before
+    rows.select("id").write.mode("append").parquet(f"{folder}/sales_history.parquet/year=1/month=1")
+    assert data_fingerprint(spark, folder, ["sales_history"], {}) != before
