@@ -3,7 +3,8 @@
 Pieces of text that repeat as a whole are settled by their hashes (``panelcast.llm.repeats``). Pieces that
 share an anchor but differ are gathered by anchor, where the intervals of a suffix array are extended from
 short common prefixes to longer ones, all at once, and no further than the least length that counts.
-Anchors with too many pieces for one task are searched window by window.
+Where too many pieces for one task share an anchor, they are cut anew by longer anchors, which tells most of
+them apart. Only what still meets in a crowd then is searched window by window.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.repeats import ByteUnits, covered_units, piece_texts, recurring_windows, runs, shared_pieces
+from panelcast.llm import repeats
+from panelcast.llm.repeats import ByteUnits, covered_units, grouped_rows, piece_texts, pieces_of, recurring_windows, runs, shared_pieces
+from panelcast.session import new_run_dir
 
 MIN_BYTES = 400
 GRAM_BYTES = 64
@@ -53,6 +56,41 @@ def repeated_windows(stretches: list[bytes], copied: np.ndarray, length: int) ->
     return [runs(repeated[a:a + n]) for a, n in zip(first, counts)]
 
 
+def recut(stretches: DataFrame, length: int, gram: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cut crowded stretches into pieces by anchors of ``gram`` bytes.
+
+    Returns the ranges of pieces that occur elsewhere as a whole, and one of each of the others that share
+    an anchor, as stretches: those to compare by anchor, and those that are still crowded.
+    """
+    spark, folder = stretches.sparkSession, new_run_dir(stretches.sparkSession, "recut")
+
+    def cut(batches):
+        for batch in batches:
+            doc_ids, first, copied = batch.column(0), batch.column(1).to_numpy(), batch.column(2)
+            for base, data, bounds in grouped_rows(batch.column(3)):
+                for row, start, count, anchor, piece in pieces_of(ByteUnits(data, bounds), length, gram):
+                    own, begin = pa.array(base + row), bounds[row] + start
+                    texts = [data[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids.take(own), pa.array((first[base + row] + start).astype(np.int32)), pa.array(count.astype(np.int32)),
+                         pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64)), copied.take(own), pa.array(texts, pa.binary())],
+                        names=["doc_id", "start", "windows", "anchor", "piece", "copied", "stretch"])
+
+    (stretches.select("doc_id", "start", "copied", "stretch")
+     .mapInArrow(cut, "doc_id long, start int, windows int, anchor long, piece long, copied boolean, stretch binary")
+     .write.parquet(f"{folder}/pieces"))
+    pieces, place = spark.read.parquet(f"{folder}/pieces"), F.struct("doc_id", "start")
+    known = pieces.groupBy("anchor", "piece").agg(F.min(place).alias("_low"), F.max(place).alias("_high"), F.max("copied").alias("copied"))
+    known.withColumn("copied", F.col("copied") | (F.col("_low") != F.col("_high"))).write.parquet(f"{folder}/known")
+    known = spark.read.parquet(f"{folder}/known")
+    crowds = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("_crowd")).where("_crowd > 1")
+    plain = pieces.drop("copied")
+    copies = plain.join(known.where("copied"), ["anchor", "piece"]).select("doc_id", "start", "windows")
+    rest = (plain.join(known.join(crowds, "anchor"), ["anchor", "piece"]).where(place == F.col("_low"))
+            .select("doc_id", "start", "windows", "anchor", "copied", "stretch", (F.col("_crowd") > repeats.CROWDED_PIECES).alias("_crowded")))
+    return copies, rest.where("not _crowded").drop("_crowded"), rest.where("_crowded").drop("_crowded")
+
+
 def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """Windows of ``length`` bytes that occur elsewhere too: doc_id, start, windows (how many in a row)."""
     pieces = shared_pieces(docs, F.col("text"), ByteUnits, length, gram)
@@ -61,6 +99,11 @@ def repeated_byte_ranges(docs: DataFrame, length: int = MIN_BYTES, gram: int = G
                                       lambda raw, spans: [raw[a:b] for a, b in spans], length)
                           for which in ("not crowded", "crowded"))
 
+    for longer in (length // 2, length * 4 // 5):
+        if longer > gram:
+            more, told_apart, crowded = recut(crowded, length, longer)
+            copies, stretches = copies.union(more), stretches.unionByName(told_apart)
+
     def compare(batches):
         held: list[tuple] = []
 
