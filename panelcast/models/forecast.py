@@ -14,8 +14,6 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,43 +32,13 @@ from panelcast.functions.time_features import time_feature_columns
 
 @dataclass
 class TreeSettings:
-    """Boosted-tree settings in the usual gradient-boosting vocabulary.
-
-    MLlib fits each later tree to twice the residual under squared loss, so its step size is half
-    the learning rate; its first tree enters with weight 1.
-    """
+    """Boosted-tree settings in the usual gradient-boosting vocabulary."""
 
     n_estimators: int = 1100
     learning_rate: float = 0.08
     max_depth: int = 6
     min_child_weight: int = 1
     gamma: float = 0.0
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    max_bins: int = 256
-    seed: int = 0
-
-    def estimator(self, features_col: str = "features", label_col: str = "label") -> GBTRegressor:
-        subset = "all" if self.colsample_bytree >= 1.0 else str(self.colsample_bytree)
-        return GBTRegressor(featuresCol=features_col, labelCol=label_col, predictionCol="tree_pred",
-                            lossType="squared", maxIter=self.n_estimators, stepSize=self.learning_rate / 2.0,
-                            maxDepth=self.max_depth, minInstancesPerNode=self.min_child_weight,
-                            minInfoGain=self.gamma, subsamplingRate=self.subsample,
-                            featureSubsetStrategy=subset, maxBins=self.max_bins, seed=self.seed,
-                            cacheNodeIds=False, checkpointInterval=25, maxMemoryInMB=512)
-
-
-def fit_trees(rows: DataFrame, features: list[str], label: str, settings: TreeSettings) -> GBTRegressionModel:
-    """Fit boosted trees on scaled input columns (assembled into one vector only here)."""
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    assembled = assembled.select("features", F.col(label).cast("double").alias("label"))
-    return settings.estimator().fit(assembled)
-
-
-def tree_predictions(model: GBTRegressionModel, rows: DataFrame, features: list[str]) -> DataFrame:
-    """Rows with ``tree_pred`` added (the vector column is dropped again)."""
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    return model.transform(assembled).drop("features")
 
 
 @dataclass

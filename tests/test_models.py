@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models.cell_trees import CellTrees, boost
+from panelcast.models.cell_trees import CellGrid, CellTrees, grow_trees
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
 from panelcast.models.network import NetworkRegressor, fit_networks, forward, init_weights, loss_and_grads, predict_rows
 from panelcast.models.scaling import StandardScale
@@ -108,24 +108,66 @@ def test_networks_trained_together_equal_networks_trained_alone(spark, sf001):
         assert all(np.allclose(u, v) for u, v in zip(alone.weights, model.weights))
 
 
-def test_trees_on_sums_equal_trees_on_rows():
+def boosted_by_rows(codes, label, n_trees, learning_rate, max_depth, min_child_weight, penalty=1.0):
+    """Predictions of boosted trees that try every split of every node on the rows themselves."""
+    predicted = np.full(len(label), label.mean())
+
+    def grow(rows, depth):
+        residual, found = label[rows] - predicted[rows], (0.0, None)
+        for i in range(codes.shape[1]) if depth else ():
+            for bound in np.unique(codes[rows, i])[:-1]:
+                left = codes[rows, i] <= bound
+                if min(left.sum(), (~left).sum()) >= min_child_weight:
+                    parts = [residual[left], residual[~left], residual]
+                    low, high, both = (part.sum() ** 2 / (len(part) + penalty) for part in parts)
+                    if low + high - both > found[0] + 1e-9:
+                        found = (low + high - both, (i, bound))
+        if found[1] is None:
+            step[rows] = learning_rate * residual.sum() / (len(rows) + penalty)
+        else:
+            left = codes[rows, found[1][0]] <= found[1][1]
+            grow(rows[left], depth - 1)
+            grow(rows[~left], depth - 1)
+
+    for _ in range(n_trees):
+        step = np.zeros(len(label))
+        grow(np.arange(len(label)), max_depth)
+        predicted = predicted + step
+    return predicted
+
+
+def small_grid(samples=1):
+    """Rows of a made-up panel, and the same rows as a grid of cells."""
     rng = np.random.default_rng(4)
-    day, own = rng.integers(0, 40, 3000), rng.integers(0, [2, 6], (3000, 2))
-    day_codes = np.stack([np.arange(40), np.arange(40) % 7, np.arange(40) // 10], axis=1)
-    label = day % 7 + 3.0 * own[:, 1] * own[:, 0] + rng.integers(0, 3, 3000)
-    cells, cell = np.unique(np.c_[day, own], axis=0, return_inverse=True)
-    settings = dict(n_trees=20, learning_rate=0.3, max_depth=4, min_child_weight=5, gamma=0.0)
-    by_row = boost(day, day_codes, own, np.ones(3000), label, **settings)
-    by_cell = boost(cells[:, 0], day_codes, cells[:, 1:], np.bincount(cell).astype(float), np.bincount(cell, label), **settings)
+    day, flag, level = rng.integers(0, 40, 3000), rng.integers(0, 2, 3000), rng.integers(0, 6, 3000)
+    label = day % 7 + 3.0 * level * flag + rng.integers(0, 3, 3000) + 0.01 * day
+    kinds, row = np.unique(np.c_[day, flag], axis=0, return_inverse=True)
+    count, total = np.zeros((2, samples, 6, len(kinds)))
+    where = (np.arange(3000) % samples, level, row.ravel())
+    np.add.at(count, where, 1)
+    np.add.at(total, where, label)
+    row_codes = np.c_[kinds[:, 0], kinds[:, 0] % 7, kinds[:, 0] // 10, kinds[:, 1]]
     edges = [np.arange(40.0), np.arange(7.0), np.arange(4.0), np.arange(2.0), np.arange(6.0)]
-    inputs = np.c_[day_codes[day], own].astype(float)
-    # Splits that divide the rows alike may differ in the input they name, so predictions are compared.
-    predicted = CellTrees(list("abcde"), edges, *by_cell).predict(inputs)
-    assert np.allclose(predicted, CellTrees(list("abcde"), edges, *by_row).predict(inputs))
-    assert np.array_equal(predicted, CellTrees.from_bytes(CellTrees(list("abcde"), edges, *by_cell).to_bytes()).predict(inputs))
+    return np.c_[row_codes[row.ravel()], level], label, CellGrid(list("abcde"), edges, row_codes, count, total)
+
+
+def test_trees_on_a_grid_equal_trees_on_rows():
+    codes, label, grid = small_grid()
+    model = grow_trees(grid, n_trees=12, learning_rate=0.3, max_depth=4, min_child_weight=5)
+    predicted = model.predict(codes.astype(float))
+    assert np.allclose(predicted, boosted_by_rows(codes, label, 12, 0.3, 4, 5))
+    assert np.array_equal(predicted, CellTrees.from_bytes(model.to_bytes()).predict(codes.astype(float)))
     assert np.mean((predicted - label) ** 2) < 0.1 * np.var(label)
 
 
+def test_trees_on_drawn_rows_and_inputs_still_learn():
+    codes, label, grid = small_grid(samples=10)
+    drawn = [grow_trees(CellGrid.from_bytes(grid.to_bytes()), 60, 0.3, 4, subsample=0.7, colsample=0.6, seed=s)
+             .predict(codes.astype(float)) for s in (1, 1, 2)]
+    assert np.array_equal(drawn[0], drawn[1]) and not np.array_equal(drawn[0], drawn[2])
+    assert all(np.mean((p - label) ** 2) < 0.1 * np.var(label) for p in drawn)
+
+
 def test_network_value_does_not_depend_on_the_batch():
     rng = np.random.default_rng(5)
     weights, x = init_weights([18, 32, 16, 8, 1], "tanh", seed=2), rng.normal(size=(50, 18))
