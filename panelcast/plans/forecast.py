@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
+from panelcast.functions.calendar import clip_nonnegative
 from panelcast.functions.metrics import abs_pct_error, nonzero_pct_error
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
 from panelcast.models.network import NetworkRegressor
 from panelcast.models.scaling import StandardScale
 from panelcast.operators.ordering import with_ordinal
+from panelcast.operators.percentiles import exact_percentiles
 from panelcast.operators.stats import ENCODING_COLUMN
 from panelcast.plans.context import Panel
 from panelcast.plans.evaluation import write_forecast_csv
@@ -223,6 +225,58 @@ def holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(nonzero).alias("n_nonzero"), F.avg(nonzero).alias("mape_nonzero"))
 
 
+MIN_KNOWN_ERRORS = 20
+"""A series with fewer known hold-out errors gets no forecast range."""
+
+
+def error_ranges(errors: DataFrame) -> DataFrame:
+    """``lo`` and ``hi`` per series: the exact 5th and 95th percentile of ``error``, for series with enough of them."""
+    ranges = exact_percentiles(errors, KEYS, "error", [0.05, 0.95], "_q").where(F.col("n_known") >= MIN_KNOWN_ERRORS)
+    return ranges.select(*KEYS, F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every horizon forecast with a range that should hold nine sales in ten.
+
+    The range is as wide as the series' errors on the hold-out, which the hold-out's models had not seen.
+    Series without a known training label or with few known hold-out labels get a forecast without a range.
+    """
+    folder, _, _ = fitted_holdout(spark, tables_dir)
+    predicted = clip_nonnegative(0.8 * F.col("tree_pred") + 0.2 * F.col("network_pred"))
+    known = F.col("num_sold").isNotNull() & F.col(ENCODING_COLUMN).isNotNull()
+    errors = spark.read.parquet(f"{folder}/predictions").where(known).select("id", (F.col("num_sold") - predicted).alias("error"))
+    keys = Panel.load(spark, tables_dir).history.select("id", *KEYS)
+    ranged = horizon_forecast(spark, tables_dir).join(error_ranges(errors.join(keys, "id")), KEYS, "left")
+    return ranged.select("id", "num_sold", *[clip_nonnegative(F.col("num_sold") + F.col(end)).alias(name)
+                                             for end, name in (("lo", "lower"), ("hi", "upper"))])
+
+
+def yearly_refit_backtest(spark: SparkSession, tables_dir: str, trees: TreeSettings | None = None,
+                          network: NetworkRegressor | None = None) -> DataFrame:
+    """Error per horizon year of the one long forecast, and of a model refitted on all sales reported before that year.
+
+    Rows with sales of 0 are not scored. Without sales reported before a year the saved model serves as its refit.
+    """
+    model, folder = fitted_forecast_model(spark, tables_dir, trees, network)
+    panel = Panel.load(spark, tables_dir)
+    actuals = read_table(spark, tables_dir, "horizon_actuals").where(F.col("num_sold").isNotNull() & ~F.isnan("num_sold"))
+    columns = ["id", "date", *KEYS, "num_sold"]
+    sales = panel.horizon.select("id", "date", *KEYS).join(actuals.select("id", "num_sold"), "id").select(*columns)
+    once = spark.read.parquet(f"{folder}/forecast").select("id", F.col("num_sold").alias("once"))
+    n_history, results = panel.history.count(), []
+    per_year = {r["year"]: r["n"] for r in sales.groupBy(F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    for year, in sorted(panel.horizon.select(F.year("date")).distinct().collect()):
+        n_new = sum(n for known_year, n in per_year.items() if known_year < year)
+        if n_new:
+            history = panel.history.select(*columns).unionByName(sales.where(F.year("date") < year))
+            model = fit_forecast_model(panel, trees, network, history=history)
+        tested = sales.where((F.year("date") == year) & (F.col("num_sold") != 0)).withColumnRenamed("num_sold", "actual")
+        scores = model.forecast(tested).join(once, "id").agg(
+            F.count(F.lit(1)), F.avg(nonzero_pct_error("actual", "once")), F.avg(nonzero_pct_error("actual", "num_sold"))).first()
+        results.append((year, n_history + n_new, *scores))
+    return spark.createDataFrame(results, "year int, n_train bigint, n_scored bigint, mape_once double, mape_refitted double")
+
+
 def with_permuted_inputs(rows: DataFrame, inputs: list[str], seed: int = 0) -> DataFrame:
     """One copy of ``rows`` per input, named in ``feature``, in which that input has another row's value.
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.time_features import TIME_FEATURES, time_feature_columns
-from panelcast.plans.forecast import similar_series_levels, with_permuted_inputs
-from panelcast.plans.linear import fit_series_lines
+from panelcast.plans.forecast import error_ranges, similar_series_levels, with_permuted_inputs
+from panelcast.plans.linear import fit_series_lines, seasonality_fit
 from panelcast.sources.tables import SCHEMAS
 from panelcast.streaming import jobs
 
@@ -76,3 +76,33 @@ def test_forecast_monitor_counts_each_sale_once_across_restarts(spark, tmp_path)
     assert math.isclose(table["A", january][3], 0.7) and math.isclose(table["A", january][4], 0.2)
     assert table["A", february] == (1, 0.0, 3.0, None, None)
     assert table["B", january] == (1, 4.0, 8.0, 1.0, 1.0)
+
+
+def test_series_that_differ_only_in_scale_share_their_shape(spark):
+    days = spark.range(1000).select(F.date_add(F.lit(START), F.col("id").cast("int")).alias("date"), "id")
+    wave = 10 + 3 * F.sin(F.col("id") * 2 * math.pi / 365.25)
+    noise = (F.col("id") * 7919 % 13) / 13.0
+
+    def series(store, value, condition="true"):
+        return days.where(condition).select(F.lit("A").alias("country"), F.lit(store).alias("store"), F.lit("p").alias("product"),
+                                            "date", value.cast("double").alias("num_sold"))
+
+    history = series("plain", wave + noise)
+    for other in [series("large", 50 * (wave + noise)), series("weekdays", wave + noise, "weekday(date) < 5"),
+                  series("opposite", 20 - wave), series("flat", F.lit(4)), series("short", wave, "id < 364"),
+                  series("zero", F.lit(0)), series("unknown", F.lit(None))]:
+        history = history.union(other)
+    found = {r["store"]: (r["n_labels"], r["r2_shared"], r["r2_own"]) for r in seasonality_fit(history).collect()}
+    assert set(found) == {"plain", "large", "weekdays", "opposite", "flat", "short", "zero"}
+    assert all(found[store][1:] == (None, None) for store in ("flat", "short", "zero")) and found["short"][0] == 364
+    assert found["large"] == pytest.approx(found["plain"])
+    assert found["plain"][1] > 0.5 and found["opposite"][1] < 0 < 0.95 < found["opposite"][2]
+    assert all(own >= shared - 1e-9 for _, shared, own in found.values() if own is not None)
+    assert seasonality_fit(history.where("store = 'unknown'")).count() == 0
+
+
+def test_error_ranges_need_enough_errors(spark):
+    rows = spark.range(41).select(F.lit("A").alias("country"), F.explode(F.array(F.lit("many"), F.lit("few"))).alias("store"),
+                                  F.lit("p").alias("product"), (F.col("id") - 10).cast("double").alias("error"))
+    found = error_ranges(rows.where("store = 'many' OR error < 9")).collect()
+    assert [(r["store"], r["lo"], r["hi"]) for r in found] == [("many", -8.0, 28.0)]
