@@ -60,12 +60,16 @@ def densify(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     Series with no known label are left out.
     """
     med = series_medians(history, keys).where(F.col("_median").isNotNull())
-    days = series_days(history, keys).join(med, keys)
-    rows = history.groupBy(*keys, "date").agg(F.avg("num_sold").alias("_y"), F.lit(True).alias("_has_row"))
-    joined = days.join(rows, [*keys, "date"], "left")
-    source = (F.when(F.col("_y").isNotNull(), "reported")
-              .when(F.col("_has_row"), "filled_label").otherwise("filled_day"))
-    return joined.select(*keys, "date", F.coalesce("_y", "_median").alias("num_sold"), source.alias("source"))
+    # Each reported day also brings the days up to the next one, so days are made after all joins and rows are shuffled once.
+    reported = (history.where(F.col("date").isNotNull()).select(*keys, "date", "num_sold").repartition(*keys)
+                .groupBy(*keys, "date").agg(F.avg("num_sold").alias("_y")))
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = (reported.withColumn("_until", until).join(med, keys)
+            .select(*keys, "_y", "_median", F.posexplode(days_between(F.col("date"), F.col("_until"))).alias("_gap", "date")))
+    own = F.when(F.col("_gap") == 0, F.col("_y"))
+    source = F.when(F.col("_gap") > 0, "filled_day").when(own.isNotNull(), "reported").otherwise("filled_label")
+    return days.select(*keys, "date", F.coalesce(own, F.col("_median")).alias("num_sold"), source.alias("source"))
 
 
 def missing_label_runs(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:

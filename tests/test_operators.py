@@ -250,3 +250,16 @@ def test_split_series_windows_on_dirty_tables(spark, odd):
             == collected(windows.lagged_rolling_means(hist), lag_cols))
     assert (collected(windows.centered_moving_average(hist, max_series_rows=100, block_rows=997), ["moving_avg"])
             == collected(windows.centered_moving_average(hist), ["moving_avg"]))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dense_days_are_made_after_all_joins(spark):
+    dense = panel.densify(series(spark, [1, None, 3]).where("id != 1").unionByName(series(spark, [5, None, 7], D(2010, 1, 5))))
+    plan = plan_of(dense)
+    assert plan.index("Generate") < plan.index("Join")  # a join's inputs are as small as the history, so none of them is broadcast whole
+    got = {(r["date"].day, r["num_sold"], r["source"]) for r in dense.collect()}
+    assert got == {(1, 1.0, "reported"), (2, 4.0, "filled_day"), (3, 3.0, "reported"), (4, 4.0, "filled_day"),
+                   (5, 5.0, "reported"), (6, 4.0, "filled_label"), (7, 7.0, "reported")}
