@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,22 +74,23 @@ def periodogram(dense: DataFrame, keys: list[str] = KEYS, label: str = "num_sold
 def seasonality_bands(spectrum: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Power at each named band: the bin whose frequency is nearest (ties: smaller k).
 
-    ``spectrum`` is :func:`periodogram` output. The nearest bin is found per series in integer
-    arithmetic from N (bin k is at 365 k / N cycles per year) and fetched with an equi-join, so no
-    band is compared against every bin.
+    ``spectrum`` is :func:`periodogram` output. The nearest bin follows in integer arithmetic from N (bin k is
+    at 365 k / N cycles per year, and the last one is N // 2), so each bin tells by itself which bands it serves
+    and the spectrum is read once.
     """
-    sizes = spectrum.groupBy(*keys).agg(F.max("k").alias("_kmax"), F.first("n_days").alias("_n"))
-    bands = F.array(*[F.struct(F.lit(label).alias("band"), F.lit(c).alias("cycles_per_year"))
-                      for label, c in SEASONAL_BANDS])
-    target = sizes.select(*keys, "_kmax", "_n", F.explode(bands).alias("_b")).select(
-        *keys, "_kmax", "_n", "_b.band", "_b.cycles_per_year")
-    scaled = F.col("cycles_per_year") * F.col("_n")
-    k_floor = F.least(F.floor(scaled / DAYS_PER_YEAR), F.col("_kmax"))
-    k_ceil = F.least(k_floor + 1, F.col("_kmax"))
-    nearest = (F.when(F.abs(DAYS_PER_YEAR * k_ceil - scaled) < F.abs(DAYS_PER_YEAR * k_floor - scaled), k_ceil)
-               .otherwise(k_floor).cast("int"))
-    chosen = target.select(*keys, "band", "cycles_per_year", nearest.alias("k"))
-    return chosen.join(spectrum, [*keys, "k"]).select(*keys, "band", "cycles_per_year", "k", "frequency", "power")
+    last = F.floor(F.col("n_days") / 2)
+
+    def nearest(cycles: int) -> Column:
+        scaled = cycles * F.col("n_days")
+        below = F.least(F.floor(scaled / DAYS_PER_YEAR), last)
+        above = F.least(below + 1, last)
+        return F.when(F.abs(DAYS_PER_YEAR * above - scaled) < F.abs(DAYS_PER_YEAR * below - scaled), above).otherwise(below)
+
+    served = F.array_compact(F.array(*[
+        F.when(F.col("k") == nearest(c), F.struct(F.lit(label).alias("band"), F.lit(c).alias("cycles_per_year")))
+        for label, c in SEASONAL_BANDS]))
+    return (spectrum.select(*keys, "k", "frequency", "power", F.explode(served).alias("_b"))
+            .select(*keys, "_b.band", "_b.cycles_per_year", "k", "frequency", "power"))
 
 
 def dominant_cycles(spectrum: DataFrame, keys: list[str] = KEYS, top: int = 3) -> DataFrame:

@@ -263,3 +263,9 @@ def test_dense_days_are_made_after_all_joins(spark):
     got = {(r["date"].day, r["num_sold"], r["source"]) for r in dense.collect()}
     assert got == {(1, 1.0, "reported"), (2, 4.0, "filled_day"), (3, 3.0, "reported"), (4, 4.0, "filled_day"),
                    (5, 5.0, "reported"), (6, 4.0, "filled_label"), (7, 7.0, "reported")}
+
+
+def test_bands_read_the_spectrum_once(spark):
+    bands = spectrum.seasonality_bands(spectrum.periodogram(series(spark, np.arange(400) % 7)))
+    assert plan_of(bands).count("FlatMapGroupsInPandas") == 1
+    assert {r["cycles_per_year"]: r["k"] for r in bands.collect()} == {c: round(c * 400 / 365) for _, c in spectrum.SEASONAL_BANDS}
