@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
+from panelcast.operators.sizing import partitions_for
 from panelcast.session import new_run_dir, publish, published, shared_dir
 from panelcast.sources.tables import SALES_HISTORY_SCHEMA, data_fingerprint, read_table
 
@@ -33,18 +34,31 @@ def null_key_reason() -> F.Column:
     return reason
 
 
+MARKED_SLOTS = 1 << 20
+"""Slots of 64 bits in which repeated rows are marked; a table of at most so many rows is broadcast."""
+
+
 def clean_history(raw: DataFrame) -> DataFrame:
     """Clean history: keyed rows, each id once, NaN labels read as NULL.
 
     Rows that share an id are identical copies (the export's guarantee, checked by
     :func:`panelcast.operators.panel.duplicate_report`), so de-duplicating whole rows keeps each id
-    once. Whole-row ``distinct`` is a hash aggregate with map-side partial aggregation; keeping one
-    row per id instead would need ``first()`` over strings, which Spark runs as a sort aggregate.
-    Ids are near-unique, so there is no hot key.
+    once. Few rows have copies, so only hashes of all rows are shuffled: those that occur twice are marked in a
+    bitmap of bounded size, and only marked rows are compared whole. Copies have equal hashes, so none is missed;
+    a row that is marked by chance is compared in vain, and stays.
     """
-    return (keys_present(raw)
+    rows = (keys_present(raw)
             .select("id", "date", *KEYS, F.nanvl(F.col("num_sold"), F.lit(None).cast("double")).alias("num_sold"))
-            .distinct())
+            .withColumn("_hash", F.xxhash64(*HISTORY_COLUMNS)))
+    slot = F.pmod("_hash", F.lit(MARKED_SLOTS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("_hash", 32), F.lit(64)).cast("int"))
+    path = new_run_dir(raw.sparkSession, "repeated-rows")
+    (rows.select("_hash").repartition(partitions_for(raw), "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+     .groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")).write.parquet(path))
+    marks = F.broadcast(raw.sparkSession.read.parquet(path))
+    tested = rows.withColumn("_slot", slot).join(marks, "_slot", "left")
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return tested.where(~marked).select(*HISTORY_COLUMNS).unionByName(tested.where(marked).select(*HISTORY_COLUMNS).distinct())
 
 
 def quarantined_history(raw: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def quarantined_history(raw: DataFrame) -> DataFrame:
 def load_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean history of ``sales_history``, written once for each state of its files and then shared by all jobs.
 
-    De-duplicating shuffles the whole export; a job that reads history several times, and every later
+    De-duplicating reads the export three times; a job that reads history several times, and every later
     job, scans the written table instead, with its filters and columns pushed into the scan.
     """
     home = f"{shared_dir(spark)}/panelcast-clean-history-{data_fingerprint(spark, tables_dir, ['sales_history'], {})}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import calendar_columns, clip_nonnegative, day_name, weekday_code
 from panelcast.functions.metrics import abs_pct_error
 from panelcast.functions.time_features import time_feature_columns
-from panelcast.operators import boxstats, collinear, ordering, panel, spectrum, stats, windows
+from panelcast.operators import boxstats, collinear, ordering, panel, sizing, spectrum, stats, windows
 from panelcast.operators.holidays import add_holiday_flag, easter_sunday, expand_holiday_rules, holiday_days
 from panelcast.sources.history import clean_history
 from panelcast.sources.tables import HOLIDAY_RULES_SCHEMA, SALES_HISTORY_SCHEMA
@@ -269,3 +269,15 @@ def test_bands_read_the_spectrum_once(spark):
     bands = spectrum.seasonality_bands(spectrum.periodogram(series(spark, np.arange(400) % 7)))
     assert plan_of(bands).count("FlatMapGroupsInPandas") == 1
     assert {r["cycles_per_year"]: r["k"] for r in bands.collect()} == {c: round(c * 400 / 365) for _, c in spectrum.SEASONAL_BANDS}
+
+
+def test_only_rows_that_may_have_copies_are_compared_whole(spark):
+    rows = series(spark, range(50))
+    clean = clean_history(rows.unionByName(rows.where("id < 3")).unionByName(rows.where("id = 9").withColumn("num_sold", F.lit(1.5))))
+    assert "Union" in plan_of(clean).splitlines()[0]  # no aggregate above it takes all rows
+    assert sorted(r["id"] for r in clean.collect()) == sorted([*range(50), 9])
+
+
+def test_partitions_follow_the_rows(spark):
+    assert sizing.partitions_for(spark.range(100), rows=5) == 20
+    assert sizing.partitions_for(spark.range(100)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
