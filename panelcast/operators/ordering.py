@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
+from panelcast.operators.sizing import partitions_for
+from panelcast.session import new_run_dir
 
 PANEL_ORDER = ["date", *KEYS]
 """Panel order: date, then country, store, product by code point (Spark compares strings bytewise in UTF-8)."""
@@ -22,6 +24,12 @@ PANEL_ORDER = ["date", *KEYS]
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its partition in the low 33 bits
 
 
+def _written(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "ordered")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _with_partition_offsets(df: DataFrame, amount: Column) -> DataFrame:
     """Add ``_offset``: the sum of ``amount`` over all partitions before the row's ``_part``.
 
@@ -38,27 +46,24 @@ def with_ordinal(df: DataFrame, order: list[str] = PANEL_ORDER, name: str = "ord
                  partitions: int | None = None) -> DataFrame:
     """Add a 0-based ordinal in ``order``.
 
-    The range-partitioned, sorted rows are checkpointed to the shared checkpoint folder, so the
-    positions stay fixed even if an executor is lost and stages rerun. When ``order`` is not a total
-    order, tied rows get consecutive ordinals in an arbitrary (but, once checkpointed, fixed) order;
+    The range-partitioned, sorted rows are written to the shared folder, so the positions stay fixed even
+    if an executor is lost and stages rerun; sorted columns take little room there. When ``order`` is not a total
+    order, tied rows get consecutive ordinals in an arbitrary (but, once written, fixed) order;
     callers that need reproducible ordinals pass a total order, and callers that read only the
     ordered column (such as ranking values) may leave ties.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or partitions_for(df)
     positioned = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                   .withColumn("_part", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()
                               - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)))
-    positioned = positioned.checkpoint(eager=True)
-    return (_with_partition_offsets(positioned, F.lit(1))
+    return (_with_partition_offsets(_written(positioned), F.lit(1))
             .withColumn(name, F.col("_offset") + F.col("_pos")).drop("_part", "_pos", "_offset"))
 
 
 def with_running_total(df: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows before a row in ``order``, which must be a total order."""
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = _written(df.repartitionByRange(partitions_for(df), *order).withColumn("_part", F.spark_partition_id()))
     inside = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order)) - F.col(amount)
     return (_with_partition_offsets(ranged.withColumn("_inside", inside), F.col(amount))
             .withColumn(name, F.col("_offset") + F.col("_inside")).drop("_part", "_inside", "_offset"))
