@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.holidays import expand_holiday_rules, holiday_days
-from panelcast.sources.history import load_clean_history, load_horizon
+from panelcast.sources.history import keys_present, load_clean_history, load_horizon
 from panelcast.sources.tables import read_table
 
 
@@ -23,7 +25,6 @@ class Panel:
 
     spark: SparkSession
     tables_dir: str
-    history: DataFrame
     horizon: DataFrame
     rules: DataFrame
     _origin: dt.date | None = field(default=None, repr=False)
@@ -32,14 +33,22 @@ class Panel:
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Panel":
-        return cls(spark, tables_dir, load_clean_history(spark, tables_dir), load_horizon(spark, tables_dir),
-                   read_table(spark, tables_dir, "holiday_rules"))
+        return cls(spark, tables_dir, load_horizon(spark, tables_dir), read_table(spark, tables_dir, "holiday_rules"))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Clean history, prepared when a job first asks for its rows."""
+        return load_clean_history(self.spark, self.tables_dir)
+
+    def _history_day(self, which: Callable[[str], Column]) -> dt.date:
+        # Copies of a row change neither its first nor its last day, so the export itself will do.
+        return keys_present(read_table(self.spark, self.tables_dir, "sales_history")).agg(which("date")).first()[0]
 
     @property
     def origin(self) -> dt.date:
         """First clean-history day: day 0 of the trend and of the weekly dummies."""
         if self._origin is None:
-            self._origin = self.history.agg(F.min("date")).first()[0]
+            self._origin = self._history_day(F.min)
         return self._origin
 
     @property
@@ -47,7 +56,7 @@ class Panel:
         """Last horizon day (last history day when the horizon is empty)."""
         if self._last_date is None:
             value = self.horizon.agg(F.max("date")).first()[0]
-            self._last_date = value or self.history.agg(F.max("date")).first()[0]
+            self._last_date = value or self._history_day(F.max)
         return self._last_date
 
     def holiday_calendar(self) -> DataFrame:

@@ -14,6 +14,7 @@ from panelcast.functions.metrics import abs_pct_error
 from panelcast.functions.time_features import time_feature_columns
 from panelcast.operators import boxstats, collinear, ordering, panel, sizing, spectrum, stats, windows
 from panelcast.operators.holidays import add_holiday_flag, easter_sunday, expand_holiday_rules, holiday_days
+from panelcast.plans.context import Panel
 from panelcast.sources.history import clean_history
 from panelcast.sources.tables import HOLIDAY_RULES_SCHEMA, SALES_HISTORY_SCHEMA
 
@@ -281,3 +282,9 @@ def test_only_rows_that_may_have_copies_are_compared_whole(spark):
 def test_partitions_follow_the_rows(spark):
     assert sizing.partitions_for(spark.range(100), rows=5) == 20
     assert sizing.partitions_for(spark.range(100)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_holiday_calendar_needs_no_clean_history(spark, sf001):
+    loaded = Panel.load(spark, sf001)
+    assert loaded.holiday_calendar().count() > 0
+    assert "history" not in vars(loaded)
