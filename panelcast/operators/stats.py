@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from panelcast import KEYS
 from panelcast.functions.calendar import weekday_code
 from panelcast.operators.percentiles import exact_percentiles
+from panelcast.operators.sizing import broadcast_if_small
 
 ENCODING_COLUMN = "target_mean_enc"
+MAX_BROADCAST_SERIES = 500_000
+"""Tables with one row per series are broadcast up to this size (some 100 MB)."""
 
 
 def series_label_stats(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
@@ -57,8 +60,11 @@ def fit_target_encoding(history: DataFrame, keys: list[str] = KEYS, label: str =
 
 
 def apply_target_encoding(df: DataFrame, encoding: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Attach the encoding; an unknown series gets NULL."""
-    return df.join(encoding.select(*keys, ENCODING_COLUMN), keys, "left")
+    """Attach the encoding; an unknown series gets NULL.
+
+    The encoding has one row per series, so it is broadcast rather than shuffling the rows to it.
+    """
+    return df.join(broadcast_if_small(encoding.select(*keys, ENCODING_COLUMN), MAX_BROADCAST_SERIES), keys, "left")
 
 
 def series_weekday_means(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:

@@ -284,6 +284,13 @@ def test_partitions_follow_the_rows(spark):
     assert sizing.partitions_for(spark.range(100)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_encoding_joins_without_a_shuffle_of_the_rows(spark):
+    rows = series(spark, [1, 3])
+    joined = stats.apply_target_encoding(rows, stats.fit_target_encoding(rows))
+    assert "rightHint=(strategy=broadcast)" in plan_of(joined)
+    assert [r["target_mean_enc"] for r in joined.collect()] == [2.0, 2.0]
+
+
 def test_holiday_calendar_needs_no_clean_history(spark, sf001):
     loaded = Panel.load(spark, sf001)
     assert loaded.holiday_calendar().count() > 0
