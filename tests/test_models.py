@@ -183,3 +183,14 @@ def test_blend_fits_and_forecasts_on_dirty_tables(spark, odd):
     ids = [r["id"] for r in forecast.collect()]
     assert len(ids) == len(set(ids)) == panel.horizon.select("id").distinct().count()
     assert forecast.where(F.col("num_sold") < 0).count() == 0
+
+
+def test_inputs_shared_by_a_day_are_packed_once(spark):
+    rows = spark.range(600).selectExpr("id", "id % 20 as day", "cast(id % 20 as double) as x", "cast(id % 7 as double) as z",
+                                       "cast(id % 20 + id % 7 as double) as y")
+    network = NetworkRegressor(hidden=(4,), max_epochs=3)
+    packed = network.pack(rows, ["x", "z"], "y", "id", "day", ("x",))
+    assert packed.group_values[:, 0].tolist() == list(range(20))
+    assert sum(len(r["x"]) for r in packed.data.collect()) == 600 * 8  # one input for each row, not two
+    plain, shared = network.fit(rows, ["x", "z"], "y", "id"), network.fit(rows, ["x", "z"], "y", "id", "day", ("x",))
+    assert all((a == b).all() for a, b in zip(plain.weights, shared.weights))
