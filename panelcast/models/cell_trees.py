@@ -52,14 +52,16 @@ class CellTrees:
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predictions for rows of input values (missing ones are 0)."""
         codes = np.stack([bin_codes(values[:, i], edges) for i, edges in enumerate(self.edges)], axis=1)
-        rows, out = np.arange(len(values)), np.full(len(values), self.base)
+        # Rows of one cell get one prediction, so the trees are walked once for each cell.
+        codes, cell = np.unique(codes, axis=0, return_inverse=True)
+        rows, out = np.arange(len(codes)), np.full(len(codes), self.base)
         depth = int(np.log2(self.leaves.shape[1]))
         for inputs, bounds, leaves in zip(self.inputs, self.bounds, self.leaves):
-            node = np.zeros(len(values), np.int64)
+            node = np.zeros(len(codes), np.int64)
             for _ in range(depth):
                 node = 2 * node + 1 + (codes[rows, inputs[node]] > bounds[node])
             out += leaves[node - (len(leaves) - 1)]
-        return out
+        return out[cell.ravel()]
 
     def predict_column(self) -> Column:
         """The prediction as a column over the input columns."""
