@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
+from panelcast.operators.sizing import partitions_for
 from panelcast.operators.stats import series_medians
 
 
@@ -53,6 +54,10 @@ def series_gaps(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return series_days(history, keys).join(present, [*keys, "date"], "left_anti")
 
 
+DENSE_PARTITION_ROWS = 500_000
+"""Rows of history that a task makes dense at most, unless one series has more."""
+
+
 def densify(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """One row per day of each series' span, labels filled by the series' exact median.
 
@@ -61,7 +66,8 @@ def densify(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """
     med = series_medians(history, keys).where(F.col("_median").isNotNull())
     # Each reported day also brings the days up to the next one, so days are made after all joins and rows are shuffled once.
-    reported = (history.where(F.col("date").isNotNull()).select(*keys, "date", "num_sold").repartition(*keys)
+    reported = (history.where(F.col("date").isNotNull()).select(*keys, "date", "num_sold")
+                .repartition(partitions_for(history, DENSE_PARTITION_ROWS), *keys)
                 .groupBy(*keys, "date").agg(F.avg("num_sold").alias("_y")))
     following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
     until = F.coalesce(F.date_sub(following, 1), F.col("date"))

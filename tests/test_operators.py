@@ -295,3 +295,10 @@ def test_holiday_calendar_needs_no_clean_history(spark, sf001):
     loaded = Panel.load(spark, sf001)
     assert loaded.holiday_calendar().count() > 0
     assert "history" not in vars(loaded)
+
+
+def test_dense_series_are_made_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(panel, "DENSE_PARTITION_ROWS", 2)
+    dense = panel.densify(series(spark, range(40)))
+    assert "RepartitionByExpression" in plan_of(dense) and ", 20" in plan_of(dense)
+    assert dense.count() == 40
