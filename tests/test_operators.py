@@ -302,3 +302,11 @@ def test_dense_series_are_made_in_small_partitions(spark, monkeypatch):
     dense = panel.densify(series(spark, range(40)))
     assert "RepartitionByExpression" in plan_of(dense) and ", 20" in plan_of(dense)
     assert dense.count() == 40
+
+
+def test_spectra_keep_the_partitions_of_dense_series(spark, monkeypatch):
+    monkeypatch.setattr(panel, "DENSE_PARTITION_ROWS", 10)
+    found = spectrum.periodogram(panel.densify(series(spark, [i % 7 for i in range(140)])))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")] and ", 14), REPARTITION_BY_NUM" in plan
+    assert [r["k"] for r in spectrum.dominant_cycles(found).where("rank = 1").collect()] == [20]
