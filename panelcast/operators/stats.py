@@ -41,14 +41,20 @@ def series_medians(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
             .select(*keys, F.col("_q")[0].alias("_median")))
 
 
+def join_per_series(df: DataFrame, table: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Attach a table that has one row per series; an unknown series gets NULL.
+
+    The table is broadcast rather than shuffling the rows to it.
+    """
+    return df.join(broadcast_if_small(table, MAX_BROADCAST_SERIES), keys, "left")
+
+
 def median_impute(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Replace each NULL label by its series' exact median; add ``imputed``.
 
-    Series without a known label keep NULL. The medians are one row per series and are joined
-    back; adaptive execution broadcasts them when small and splits a skewed series otherwise.
+    Series without a known label keep NULL.
     """
-    med = series_medians(history, keys)
-    return (history.join(med, keys, "left")
+    return (join_per_series(history, series_medians(history, keys), keys)
             .withColumn("imputed", F.col("num_sold").isNull() & F.col("_median").isNotNull())
             .withColumn("num_sold", F.coalesce(F.col("num_sold"), F.col("_median")))
             .drop("_median"))
@@ -60,11 +66,8 @@ def fit_target_encoding(history: DataFrame, keys: list[str] = KEYS, label: str =
 
 
 def apply_target_encoding(df: DataFrame, encoding: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Attach the encoding; an unknown series gets NULL.
-
-    The encoding has one row per series, so it is broadcast rather than shuffling the rows to it.
-    """
-    return df.join(broadcast_if_small(encoding.select(*keys, ENCODING_COLUMN), MAX_BROADCAST_SERIES), keys, "left")
+    """Attach the encoding; an unknown series gets NULL."""
+    return join_per_series(df, encoding.select(*keys, ENCODING_COLUMN), keys)
 
 
 def series_weekday_means(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:

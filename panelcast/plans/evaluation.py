@@ -15,7 +15,7 @@ from panelcast import KEYS
 from panelcast.functions.calendar import clip_nonnegative, weekday_code
 from panelcast.functions.metrics import abs_pct_error
 from panelcast.operators.ordering import chronological_split as split_rows, with_ordinal
-from panelcast.operators.stats import ENCODING_COLUMN, fit_target_encoding, series_medians
+from panelcast.operators.stats import ENCODING_COLUMN, fit_target_encoding, join_per_series, series_medians
 from panelcast.plans import sql_fragments as sq
 from panelcast.plans.context import Panel
 from panelcast.session import new_run_dir
@@ -153,12 +153,12 @@ def leak_free_features(split: DataFrame) -> DataFrame:
     """
     train = split.where(F.col("split") == "train")
     med = series_medians(train).withColumnRenamed("_median", "_med")
-    filled = (split.join(med, KEYS, "left")
+    filled = (join_per_series(split, med)
               .withColumn("num_sold", F.when(F.col("split") == "train", F.coalesce("num_sold", "_med"))
                           .otherwise(F.col("num_sold"))))
     means = (filled.where(F.col("split") == "train").groupBy(*KEYS)
              .agg(F.avg("num_sold").alias("target_mean")))
-    return filled.join(means, KEYS, "left").drop("_med")
+    return join_per_series(filled, means).drop("_med")
 
 
 def leak_free_validation_features(spark: SparkSession, tables_dir: str) -> DataFrame:

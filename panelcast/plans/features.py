@@ -14,7 +14,7 @@ from panelcast import KEYS
 from panelcast.functions.calendar import calendar_columns, day_name, weekday_code
 from panelcast.functions.time_features import TIME_FEATURES, time_feature_columns
 from panelcast.operators.holidays import add_holiday_flag
-from panelcast.operators.stats import ENCODING_COLUMN, apply_target_encoding, fit_target_encoding, median_impute
+from panelcast.operators.stats import ENCODING_COLUMN, apply_target_encoding, fit_target_encoding, join_per_series, median_impute
 from panelcast.plans import sql_fragments as sq
 from panelcast.plans.context import Panel
 from panelcast.session import new_run_dir
@@ -70,7 +70,7 @@ def validation_matrix(panel: Panel) -> DataFrame:
     """
     filled = median_impute(panel.history)
     means = filled.groupBy(*KEYS).agg(F.avg("num_sold").alias("target_mean"))
-    rows = add_holiday_flag(filled.join(means, KEYS, "left"), panel.holiday_days())
+    rows = add_holiday_flag(join_per_series(filled, means), panel.holiday_days())
     rows = rows.select("*", *calendar_columns("date"), *time_feature_columns("date", panel.origin))
     return (rows.select("id", *VALIDATION_INPUTS, "num_sold", "date", *KEYS)
             .na.drop(subset=[*VALIDATION_INPUTS, "num_sold"]))

@@ -15,6 +15,7 @@ from panelcast.functions.time_features import time_feature_columns
 from panelcast.operators import boxstats, collinear, ordering, panel, sizing, spectrum, stats, windows
 from panelcast.operators.holidays import add_holiday_flag, easter_sunday, expand_holiday_rules, holiday_days
 from panelcast.plans.context import Panel
+from panelcast.plans.evaluation import leak_free_features
 from panelcast.sources.history import clean_history
 from panelcast.sources.tables import HOLIDAY_RULES_SCHEMA, SALES_HISTORY_SCHEMA
 
@@ -310,3 +311,13 @@ def test_spectra_keep_the_partitions_of_dense_series(spark, monkeypatch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate")] and ", 14), REPARTITION_BY_NUM" in plan
     assert [r["k"] for r in spectrum.dominant_cycles(found).where("rank = 1").collect()] == [20]
+
+
+def test_tables_of_one_row_a_series_join_without_a_shuffle_of_the_rows(spark):
+    rows = series(spark, [1, None, 3, 9])
+    filled = stats.median_impute(rows)
+    assert plan_of(filled).count("strategy=broadcast") == 1
+    assert sorted(r["num_sold"] for r in filled.collect()) == [1.0, 3.0, 3.0, 9.0]
+    split = leak_free_features(rows.withColumn("split", F.when(F.col("id") < 3, "train").otherwise("valid")))
+    assert plan_of(split).count("strategy=broadcast") == 3  # the medians twice, as the means are taken of filled rows
+    assert sorted((r["id"], r["num_sold"], r["target_mean"]) for r in split.collect()) == [(0, 1.0, 2.0), (1, 2.0, 2.0), (2, 3.0, 2.0), (3, 9.0, 2.0)]
