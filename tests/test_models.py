@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models.cell_trees import CellGrid, CellTrees, grow_trees
+from panelcast.models.cell_trees import CellGrid, CellTrees, cell_grid, grow_trees
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
-from panelcast.models.network import NetworkRegressor, fit_networks, forward, init_weights, loss_and_grads, predict_rows
+from panelcast.models.network import NetworkRegressor, PackedRows, _epoch_fn, _Stack, fit_networks, forward, init_weights, loss_and_grads, predict_rows
 from panelcast.models.scaling import StandardScale
 from panelcast.plans.context import Panel
 from panelcast.plans.requests import score_request_table
@@ -194,3 +196,19 @@ def test_inputs_shared_by_a_day_are_packed_once(spark):
     assert sum(len(r["x"]) for r in packed.data.collect()) == 600 * 8  # one input for each row, not two
     plain, shared = network.fit(rows, ["x", "z"], "y", "id"), network.fit(rows, ["x", "z"], "y", "id", "day", ("x",))
     assert all((a == b).all() for a, b in zip(plain.weights, shared.weights))
+
+
+def test_an_epoch_holds_its_rows_once():
+    n, shared = 100_000, [f"d{i}" for i in range(16)]
+    draw = np.random.default_rng(0)
+    packed = pd.DataFrame([{"n": n, "place": draw.integers(0, 50, n).astype(np.int32).tobytes(), "x": draw.normal(size=(n, 2)).tobytes(),
+                            "y": draw.normal(size=n).tobytes(), "val": (draw.random(n) < 0.5).tobytes()} for _ in range(2)])
+    settings = NetworkRegressor(batch_size=5000)
+    weights = [w[None] for w in init_weights([18, *settings.hidden, 1], "tanh", 0)]
+    rows = PackedRows(None, [*shared, "a", "b"], 1, 0.0, 1.0, shared, draw.normal(size=(50, 16)))
+    run = _epoch_fn([_Stack(settings, [0], [weights, *([np.zeros_like(w) for w in weights] for _ in range(2))])], [settings], 0, rows, 0)
+    tracemalloc.start()
+    list(run([packed]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * n * 18 * 8 * 1.5, peak
