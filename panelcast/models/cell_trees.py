@@ -272,8 +272,11 @@ def cell_grid(rows: DataFrame, day_inputs: list[str], own_inputs: list[str], lab
     own_edges = [np.unique(np.array(found[c], float)) for c in own_inputs]
 
     def code(name: str, bounds: np.ndarray) -> Column:
-        above = F.filter(F.array(*[F.lit(float(b)) for b in bounds[:-1]]), lambda b: b < filled[name])
-        return F.size(above).cast("int").alias(name)
+        @F.pandas_udf("int")
+        def find(values: pd.Series) -> pd.Series:
+            return pd.Series(bin_codes(values.to_numpy(), bounds).astype(np.int32))
+
+        return find(filled[name]).alias(name)
 
     sample = F.pmod(F.xxhash64(key), F.lit(samples)).cast("int") if samples > 1 else F.lit(0)
     cells = (rows.select("date", *[code(c, e) for c, e in zip(own_inputs, own_edges)], sample.alias("_sample"),

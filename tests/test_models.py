@@ -212,3 +212,16 @@ def test_an_epoch_holds_its_rows_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2 * n * 18 * 8 * 1.5, peak
+
+
+def test_bins_of_own_inputs_are_searched(spark):
+    rows = spark.range(600).select("id", F.lit("2010-01-01").cast("date").alias("date"), F.lit(1.0).alias("day"),
+                                   (F.col("id") % 2).alias("flag"), F.when(F.col("id") > 0, F.col("id") % 300).alias("level"),
+                                   F.lit(1.0).alias("label"))
+    grid = cell_grid(rows, ["day"], ["flag", "level"], "label", max_bins=16)
+    assert "lambda" not in grid._jdf.queryExecution().optimizedPlan().toString()  # no look at every bound for every row
+    found = CellGrid.from_bytes(grid.first()["grid"])
+    level = np.arange(600) % 300
+    expected = np.zeros((len(found.edges[-1]), 2))
+    np.add.at(expected, (np.minimum(np.searchsorted(found.edges[-1], level), len(found.edges[-1]) - 1), level % 2), 1)
+    assert np.array_equal(found.count[0], expected)
