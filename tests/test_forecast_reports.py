@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.time_features import TIME_FEATURES, time_feature_columns
+from panelcast.plans import forecast
 from panelcast.plans.forecast import error_ranges, similar_series_levels, with_permuted_inputs
 from panelcast.plans.linear import fit_series_lines, seasonality_fit
 from panelcast.sources.tables import SCHEMAS
@@ -106,3 +108,13 @@ def test_error_ranges_need_enough_errors(spark):
                                   F.lit("p").alias("product"), (F.col("id") - 10).cast("double").alias("error"))
     found = error_ranges(rows.where("store = 'many' OR error < 9")).collect()
     assert [(r["store"], r["lo"], r["hi"]) for r in found] == [("many", -8.0, 28.0)]
+
+
+def test_ranges_need_no_other_table_than_the_predictions(spark, tmp_path, monkeypatch):
+    key = ["'A' AS country", "'s' AS store", "'p' AS product"]
+    (spark.range(40).selectExpr("id", *key, "10.0D AS target_mean_enc", "10.0D AS tree_pred", "10.0D AS network_pred", "id / 2 AS num_sold")
+     .write.parquet(str(tmp_path / "predictions")))
+    monkeypatch.setattr(forecast, "fitted_holdout", lambda *_: (str(tmp_path), 0, 40))
+    monkeypatch.setattr(forecast, "horizon_forecast", lambda *_: spark.range(1).selectExpr("id", *key, "20.0D AS num_sold"))
+    found, = forecast.forecast_intervals(spark, str(tmp_path / "no tables")).collect()
+    assert tuple(found) == (0, 20.0, pytest.approx(10.975), pytest.approx(28.525))
