@@ -118,3 +118,22 @@ def test_ranges_need_no_other_table_than_the_predictions(spark, tmp_path, monkey
     monkeypatch.setattr(forecast, "horizon_forecast", lambda *_: spark.range(1).selectExpr("id", *key, "20.0D AS num_sold"))
     found, = forecast.forecast_intervals(spark, str(tmp_path / "no tables")).collect()
     assert tuple(found) == (0, 20.0, pytest.approx(10.975), pytest.approx(28.525))
+
+
+def test_years_are_refitted_at_the_same_time(spark, sf001, tmp_path, monkeypatch):
+    class Fixed:
+        def forecast(self, rows):
+            return rows.withColumn("num_sold", F.lit(1.0))
+
+    together = threading.Barrier(2, timeout=60)
+
+    def fit(*_, **__):
+        together.wait()
+        return Fixed()
+
+    spark.read.parquet(f"{sf001}/sales_horizon.parquet").select("id", F.lit(1.0).alias("num_sold")).write.parquet(str(tmp_path / "forecast"))
+    monkeypatch.setattr(forecast, "fitted_forecast_model", lambda *_: (Fixed(), str(tmp_path)))
+    monkeypatch.setattr(forecast, "fit_forecast_model", fit)
+    rows = forecast.yearly_refit_backtest(spark, sf001).collect()
+    assert [r["year"] for r in rows] == [2017, 2018, 2019]
+    assert rows[0]["n_train"] < rows[1]["n_train"] < rows[2]["n_train"] and all(r["mape_once"] == r["mape_refitted"] for r in rows)
