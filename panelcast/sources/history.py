@@ -37,6 +37,9 @@ def null_key_reason() -> F.Column:
 MARKED_SLOTS = 1 << 20
 """Slots of 64 bits in which repeated rows are marked; a table of at most so many rows is broadcast."""
 
+HASH_BITS = 40
+"""Bits of a row's hash that are shuffled. Of 100 million different rows some 9,000 then share a hash and are compared in vain."""
+
 
 def clean_history(raw: DataFrame) -> DataFrame:
     """Clean history: keyed rows, each id once, NaN labels read as NULL.
@@ -49,7 +52,7 @@ def clean_history(raw: DataFrame) -> DataFrame:
     """
     rows = (keys_present(raw)
             .select("id", "date", *KEYS, F.nanvl(F.col("num_sold"), F.lit(None).cast("double")).alias("num_sold"))
-            .withColumn("_hash", F.xxhash64(*HISTORY_COLUMNS)))
+            .withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*HISTORY_COLUMNS), 64 - HASH_BITS)))
     slot = F.pmod("_hash", F.lit(MARKED_SLOTS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("_hash", 32), F.lit(64)).cast("int"))
     path = new_run_dir(raw.sparkSession, "repeated-rows")
@@ -78,7 +81,7 @@ def load_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = published(spark, home)
     if folder is None:
         folder = new_run_dir(spark, "clean-history")
-        clean_history(read_table(spark, tables_dir, "sales_history")).write.parquet(folder)
+        clean_history(read_table(spark, tables_dir, "sales_history")).write.option("compression", "zstd").parquet(folder)
         folder = publish(spark, home, folder)
     return spark.read.schema(SALES_HISTORY_SCHEMA).parquet(folder)
 

@@ -49,6 +49,11 @@ def test_clean_history_is_written_once_for_each_state_of_the_export(spark, tmp_p
     assert sorted(r.id for r in load_clean_history(spark, str(tmp_path)).collect()) == [1, 3]
 
 
+def test_clean_history_is_kept_in_little_room(spark, sf001):
+    files = load_clean_history(spark, sf001).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_fingerprint_sees_files_of_nested_partitions(spark):
     folder = new_run_dir(spark, "nested")
     rows = spark.createDataFrame([(1, 1, 1)], "year int, month int, id long")

@@ -16,6 +16,7 @@ from panelcast.operators import boxstats, collinear, ordering, panel, sizing, sp
 from panelcast.operators.holidays import add_holiday_flag, easter_sunday, expand_holiday_rules, holiday_days
 from panelcast.plans.context import Panel
 from panelcast.plans.evaluation import leak_free_features
+from panelcast.sources import history
 from panelcast.sources.history import clean_history
 from panelcast.sources.tables import HOLIDAY_RULES_SCHEMA, SALES_HISTORY_SCHEMA
 
@@ -194,6 +195,12 @@ def test_ape_guards_zero(spark):
     assert vals[2] == pytest.approx(1 / 2.220446049250313e-16) and vals[3] is None
 
 
+def test_rows_that_share_a_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(history, "HASH_BITS", 1)
+    rows = spark.range(50).selectExpr("id", "DATE'2010-01-01' AS date", "'A' AS country", "'s' AS store", "'p' AS product", "1.0D AS num_sold")
+    assert sorted(r["id"] for r in clean_history(rows.unionByName(rows.where("id < 5"))).collect()) == list(range(50))
+
+
 def test_csv_scan_round_trip(spark, sf001):
     import os
     import tempfile
