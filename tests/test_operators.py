@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import math
 
 import numpy as np
@@ -15,7 +16,7 @@ from panelcast.functions.time_features import time_feature_columns
 from panelcast.operators import boxstats, collinear, ordering, panel, sizing, spectrum, stats, windows
 from panelcast.operators.holidays import add_holiday_flag, easter_sunday, expand_holiday_rules, holiday_days
 from panelcast.plans.context import Panel
-from panelcast.plans.evaluation import leak_free_features
+from panelcast.plans.evaluation import leak_free_features, write_forecast_csv
 from panelcast.sources import history
 from panelcast.sources.history import clean_history
 from panelcast.sources.tables import HOLIDAY_RULES_SCHEMA, SALES_HISTORY_SCHEMA
@@ -195,6 +196,15 @@ def test_ape_guards_zero(spark):
     assert vals[2] == pytest.approx(1 / 2.220446049250313e-16) and vals[3] is None
 
 
+def test_forecast_file_is_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(400, numPartitions=2).select((399 - F.col("id")).alias("id"), (F.col("id") / 7).alias("num_sold"))
+    write_forecast_csv(rows, str(tmp_path / "forecast"))
+    files = sorted((tmp_path / "forecast").glob("part-*.csv.gz"))
+    tables = [gzip.open(f, "rt").read().splitlines() for f in files]
+    assert len(tables) == 2 and all(lines[0] == "id,num_sold" for lines in tables)
+    assert [int(line.split(",")[0]) for lines in tables for line in lines[1:]] == [*range(200, 400), *range(200)]
+
+
 def test_rows_that_share_a_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(history, "HASH_BITS", 1)
     rows = spark.range(50).selectExpr("id", "DATE'2010-01-01' AS date", "'A' AS country", "'s' AS store", "'p' AS product", "1.0D AS num_sold")
