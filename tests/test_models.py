@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from panelcast.models.cell_trees import CellGrid, CellTrees, cell_grid, grow_trees
 from panelcast.models.forecast import ForecastModel, TreeSettings, fit_forecast_model
-from panelcast.models.network import NetworkRegressor, PackedRows, _epoch_fn, _Stack, fit_networks, forward, init_weights, loss_and_grads, predict_rows
+from panelcast.models.network import (NetworkRegressor, PackedRows, _epoch_fn, _Stack, fit_networks, forward, init_weights, loss_and_grads,
+                                      predict_rows)
 from panelcast.models.scaling import StandardScale
 from panelcast.plans.context import Panel
 from panelcast.plans.requests import score_request_table
@@ -198,6 +199,22 @@ def test_inputs_shared_by_a_day_are_packed_once(spark):
     assert all((a == b).all() for a, b in zip(plain.weights, shared.weights))
 
 
+def test_training_rows_are_shuffled_as_compressed_columns(spark):
+    n, parts = 60_000, 4
+    rows = spark.range(n, numPartitions=3).selectExpr("id * 7 as id", "cast(id % 300 as double) / 7 as x", "cast(id % 90 as double) as y")
+    packed = NetworkRegressor(partitions=parts).pack(rows, ["x"], "y", "id").data
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange " in line]
+    assert shuffled and all("_y" not in line for line in shuffled), plan
+    place = F.pmod(F.hash(F.xxhash64("id", F.lit(1))), F.lit(parts))
+    expected = {r["part"]: [y for _, y in r["ys"]] for r in
+                rows.groupBy(place.alias("part")).agg(F.sort_array(F.collect_list(F.struct("id", "y"))).alias("ys")).collect()}
+    found = {}
+    for r in packed.select(F.spark_partition_id().alias("part"), "y").collect():
+        found.setdefault(r["part"], []).extend(np.frombuffer(r["y"]))
+    assert found == expected  # whole, in the order of their keys, and each in its own partition
+
+
 def test_an_epoch_holds_its_rows_once():
     n, shared = 100_000, [f"d{i}" for i in range(16)]
     draw = np.random.default_rng(0)
