@@ -54,7 +54,7 @@ def series_gaps(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return series_days(history, keys).join(present, [*keys, "date"], "left_anti")
 
 
-DENSE_PARTITION_ROWS = 500_000
+DENSE_PARTITION_ROWS = 200_000
 """Rows of history that a task makes dense at most, unless one series has more."""
 
 
