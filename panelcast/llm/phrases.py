@@ -10,7 +10,6 @@ groups. It never loses one of them; a stray occurrence that it lets through is d
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.repeats import grouped_rows
 from panelcast.llm.rolling import StretchHasher, mix
-from panelcast.session import new_run_dir
+from panelcast.session import new_run_dir, small_batches
 
 MAX_WORDS, MIN_COUNT, FIRST = 4, 30, 2000
 INSIDE_PERCENT = 80
@@ -29,8 +28,6 @@ UNKNOWN_LANG = "und"
 COUNTED_BYTES = 1 << 21
 """Texts are counted together up to about so many bytes, which bounds a task's working memory."""
 BITMAP_LONGS = 1 << 20
-BATCH_ROWS = 1_000
-"""Documents handed to a task at a time. A relation takes several times the room of its texts."""
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BREAK = np.zeros(256, bool)
@@ -172,18 +169,6 @@ def _next_relation(source: DataFrame, length: int, bitmap: np.ndarray) -> DataFr
     return source.mapInArrow(keep, _relation_schema(length))
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
-    """Jobs that run inside hand Python workers at most ``rows`` rows at a time; the setting is put back afterwards."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``max_words`` words with at least ``min_count`` occurrences, and the count of every word.
 
@@ -196,6 +181,7 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[Data
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"), F.col("text").cast("binary"))
+    # A relation takes several times the room of its texts.
     with small_batches(spark):
         words = written(count_words(texts), "counts-1")
         level = words.where(F.col("f") >= min_count).select("lang", "phrase", "f")

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from panelcast.llm import repeats
+from panelcast.llm import byte_repeats, repeats
 from panelcast.llm.byte_repeats import remove_repeated_bytes
 from panelcast.llm.word_repeats import SuffixAutomaton, remove_repeated_words
 
@@ -124,3 +124,19 @@ def test_automaton_finds_earlier_factors():
     assert automaton.earlier("a b c d".split(), 2) == []
     assert automaton.earlier("x b c d a b".split(), 2) == [(1, 2), (4, 1)]
     assert automaton.earlier("q q q q".split(), 2) == [(1, 2)]
+
+
+def test_texts_of_shared_pieces_reach_workers_in_small_batches(spark, monkeypatch):
+    name, seen, piece_texts = "spark.sql.execution.arrow.maxRecordsPerBatch", [], byte_repeats.piece_texts
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(name)))
+        return piece_texts(*args)
+
+    monkeypatch.setattr(byte_repeats, "piece_texts", watched)
+    before, passage = spark.conf.get(name), "a passage in two texts "
+    docs = spark.createDataFrame([(1, passage + "one"), (2, passage + "two")], "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in remove_repeated_bytes(docs, 12, 4).collect()}
+    assert removed == {1: len(passage), 2: len(passage)}
+    assert seen and max(seen) <= 1000
+    assert spark.conf.get(name) == before
