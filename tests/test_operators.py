@@ -338,3 +338,12 @@ def test_tables_of_one_row_a_series_join_without_a_shuffle_of_the_rows(spark):
     split = leak_free_features(rows.withColumn("split", F.when(F.col("id") < 3, "train").otherwise("valid")))
     assert plan_of(split).count("strategy=broadcast") == 3  # the medians twice, as the means are taken of filled rows
     assert sorted((r["id"], r["num_sold"], r["target_mean"]) for r in split.collect()) == [(0, 1.0, 2.0), (1, 2.0, 2.0), (2, 3.0, 2.0), (3, 9.0, 2.0)]
+
+
+def test_repeated_hashes_are_found_in_packed_steps(spark):
+    hashes = np.random.default_rng(5).integers(0, 1 << 40, 30_000)
+    assert np.array_equal(history.unpack_sorted(history.pack_sorted(np.sort(hashes))), np.sort(hashes))
+    assert len(history.pack_sorted(np.sort(hashes))) < 4.5 * len(hashes)
+    table = spark.createDataFrame([(int(h),) for h in [*hashes, *hashes[:20], *hashes[:5], 0, 0, (1 << 40) - 1, (1 << 40) - 1]], "_hash long")
+    found = [r["_hash"] for r in history.repeated_hashes(table.repartition(3), 40, 7).collect()]
+    assert sorted(found) == sorted({*hashes[:20].tolist(), 0, (1 << 40) - 1})
