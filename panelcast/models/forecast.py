@@ -14,7 +14,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import clip_nonnegative
@@ -70,8 +70,11 @@ class ForecastModel:
         net = NetworkModel(scaled_names, self.network.hidden, self.network.activation, self.network.weights,
                            self.network.y_mean, self.network.y_scale)
         out = with_trees.withColumn("network_pred", net.predict_column()).drop(*scaled_names)
-        blend = self.tree_weight * F.col("tree_pred") + self.network_weight * F.col("network_pred")
-        return out.withColumn("num_sold", clip_nonnegative(blend))
+        return out.withColumn("num_sold", self.blended())
+
+    def blended(self) -> Column:
+        """The forecast that follows from ``tree_pred`` and ``network_pred``, floored at 0."""
+        return clip_nonnegative(self.tree_weight * F.col("tree_pred") + self.network_weight * F.col("network_pred"))
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Inputs and predictions for rows with ``date`` and the series keys."""

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.time_features import TIME_FEATURES, time_feature_columns
+from panelcast.models.forecast import TreeSettings
+from panelcast.models.network import NetworkRegressor
 from panelcast.plans import forecast
 from panelcast.plans.forecast import error_ranges, similar_series_levels, with_permuted_inputs
 from panelcast.plans.linear import fit_series_lines, seasonality_fit
@@ -137,3 +139,14 @@ def test_years_are_refitted_at_the_same_time(spark, sf001, tmp_path, monkeypatch
     rows = forecast.yearly_refit_backtest(spark, sf001).collect()
     assert [r["year"] for r in rows] == [2017, 2018, 2019]
     assert rows[0]["n_train"] < rows[1]["n_train"] < rows[2]["n_train"] and all(r["mape_once"] == r["mape_refitted"] for r in rows)
+
+
+def test_saved_forecast_keeps_both_halves_and_derives_the_blend(spark, sf001):
+    model, folder = forecast.fitted_forecast_model(spark, sf001, TreeSettings(n_estimators=2), NetworkRegressor(max_epochs=1))
+    assert "num_sold" not in spark.read.parquet(f"{folder}/forecast").columns
+    written = {r["id"]: r["num_sold"] for r in spark.read.schema("id bigint, num_sold double").option("header", True).csv(f"{folder}/forecast_csv").collect()}
+    rows = forecast.saved_forecast(model, spark, folder).collect()
+    assert len(rows) == len(written) == spark.read.parquet(f"{sf001}/sales_horizon.parquet").count()
+    for r in rows:
+        halves = r["tree_pred"], r["network_pred"]
+        assert r["num_sold"] == written[r["id"]] == (None if None in halves else max(0.0, 0.8 * halves[0] + 0.2 * halves[1]))
