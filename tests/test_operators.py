@@ -340,6 +340,19 @@ def test_tables_of_one_row_a_series_join_without_a_shuffle_of_the_rows(spark):
     assert sorted((r["id"], r["num_sold"], r["target_mean"]) for r in split.collect()) == [(0, 1.0, 2.0), (1, 2.0, 2.0), (2, 3.0, 2.0), (3, 9.0, 2.0)]
 
 
+def test_split_at_orders_only_the_day_of_the_cut(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("id", "date_add(DATE'2010-01-01', cast(id div 8 as int)) AS date", "'A' AS country",
+                                      "cast(7 - id % 8 AS string) AS store", "'p' AS product", "1.0D AS num_sold")
+    ordered, counts = ordering.with_ordinal, []
+    monkeypatch.setattr(ordering, "with_ordinal", lambda df: counts.append(df.count()) or ordered(df))
+    for cut in (0, 8, 19, 39, 40):
+        places = {r["id"]: r["ordinal"] for r in ordered(rows).collect()}
+        first, last = ordering.split_at(rows, cut)
+        assert {r["id"] for r in first.collect()} == {i for i, place in places.items() if place < cut}
+        assert {r["id"] for r in last.collect()} == {i for i, place in places.items() if place >= cut}
+    assert max(counts) == 8
+
+
 def test_repeated_hashes_are_found_in_packed_steps(spark):
     hashes = np.random.default_rng(5).integers(0, 1 << 40, 30_000)
     assert np.array_equal(history.unpack_sorted(history.pack_sorted(np.sort(hashes))), np.sort(hashes))
