@@ -231,6 +231,22 @@ def test_an_epoch_holds_its_rows_once():
     assert peak < 2 * n * 18 * 8 * 1.5, peak
 
 
+def test_an_epoch_does_not_hold_the_inputs_of_all_rows():
+    n, chunks, shared = 100_000, 10, [f"d{i}" for i in range(16)]
+    draw = np.random.default_rng(0)
+    packed = pd.DataFrame([{"n": n, "place": draw.integers(0, 50, n).astype(np.int32).tobytes(), "x": draw.normal(size=(n, 2)).tobytes(),
+                            "y": draw.normal(size=n).tobytes(), "val": (draw.random(n) < 0.1).tobytes()} for _ in range(chunks)])
+    settings = NetworkRegressor(hidden=(4,), batch_size=5000)
+    weights = [w[None] for w in init_weights([18, *settings.hidden, 1], "tanh", 0)]
+    rows = PackedRows(None, [*shared, "a", "b"], 1, 0.0, 1.0, shared, draw.normal(size=(50, 16)))
+    run = _epoch_fn([_Stack(settings, [0], [weights, *([np.zeros_like(w) for w in weights] for _ in range(2))])], [settings], 0, rows, 0)
+    tracemalloc.start()
+    list(run([packed]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < chunks * n * 18 * 4, peak  # less than all inputs take in single precision
+
+
 def test_bins_of_own_inputs_are_searched(spark):
     rows = spark.range(600).select("id", F.lit("2010-01-01").cast("date").alias("date"), F.lit(1.0).alias("day"),
                                    (F.col("id") % 2).alias("flag"), F.when(F.col("id") > 0, F.col("id") % 300).alias("level"),
