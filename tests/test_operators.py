@@ -360,3 +360,17 @@ def test_repeated_hashes_are_found_in_packed_steps(spark):
     table = spark.createDataFrame([(int(h),) for h in [*hashes, *hashes[:20], *hashes[:5], 0, 0, (1 << 40) - 1, (1 << 40) - 1]], "_hash long")
     found = [r["_hash"] for r in history.repeated_hashes(table.repartition(3), 40, 7).collect()]
     assert sorted(found) == sorted({*hashes[:20].tolist(), 0, (1 << 40) - 1})
+
+
+def test_hashes_of_neighbouring_ids_take_little_room(spark):
+    rows = spark.range(50_000).selectExpr("id", "date'2010-01-01' as date", "'A' as country", "'B' as store", "'C' as product", "rand(1) as num_sold")
+    hashes = np.array([h for h, in rows.select(history.row_hash()).collect()])
+    assert len(np.unique(hashes)) == len(hashes) and hashes.min() >= 0 and hashes.max() < 1 << history.HASH_BITS
+    assert len(history.pack_sorted(np.sort(hashes))) < 0.1 * len(hashes)
+
+
+def test_copies_without_an_id_are_dropped(spark):
+    rows = spark.range(40).selectExpr("if(id < 20, null, id) as id", "date'2010-01-01' as date", "'A' as country", "'B' as store",
+                                      "'C' as product", "cast(id as double) as num_sold")
+    clean = history.clean_history(rows.unionByName(rows.where("num_sold < 5 or num_sold > 35")))
+    assert sorted(r["num_sold"] for r in clean.collect()) == list(range(40))
